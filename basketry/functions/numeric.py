@@ -57,3 +57,11 @@ def mean_half_up(total: Column, count: Column, scale: int = 0) -> Column:
 def round_half_up(value: Column, scale: int = 0) -> Column:
     """An exact (decimal or integer) value rounded half away from zero, as a double."""
     return F.round(exact(value), scale).cast("double")
+
+
+def half_up_sql(x: str, d: str, k: int) -> str:
+    """SQL text for ``x / d`` rounded half away from zero to ``k`` decimals, where ``x`` is
+    an integer expression and ``d`` a positive count; used by the reference statements."""
+    scale = 10 ** k
+    return (f"(CASE WHEN ({d}) > 0 THEN CAST(sign({x}) * ((2 * abs({x}) * {scale} + ({d}))"
+            f" // (2 * ({d}))) AS DOUBLE) / {scale} END)")

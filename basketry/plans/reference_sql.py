@@ -4,7 +4,7 @@ Each statement says what its report returns in plain SQL - many-to-many joins, g
 NTILE and all - so comparing it with the distributed operators checks their rewrites.
 """
 
-from basketry.operators import cohort, funnel, rfm
+from basketry.operators import cohort, funnel, reviews, rfm, sales
 
 REFERENCE_SQL = {
     "event_type_counts": funnel.EVENT_TYPE_COUNTS_SQL,
@@ -24,4 +24,19 @@ REFERENCE_SQL = {
     "cohort_active_users": cohort.COHORT_ACTIVE_USERS_SQL,
     "cohort_retention": cohort.COHORT_RETENTION_SQL,
     "cohort_retention_matrix": cohort.COHORT_RETENTION_MATRIX_SQL,
+    "category_performance": sales.CATEGORY_PERFORMANCE_SQL,
+    "category_performance_natural": sales.CATEGORY_PERFORMANCE_NATURAL_SQL,
+    "top_products": sales.TOP_PRODUCTS_SQL,
+    "top_products_natural": sales.TOP_PRODUCTS_NATURAL_SQL,
+    "category_revenue_share": sales.CATEGORY_REVENUE_SHARE_SQL,
+    "monthly_category_sales": sales.MONTHLY_CATEGORY_SALES_SQL,
+    "category_return_rate": sales.CATEGORY_RETURN_RATE_SQL,
+    "product_review_stats": reviews.PRODUCT_REVIEW_STATS_SQL,
+    "product_review_stats_natural": reviews.PRODUCT_REVIEW_STATS_NATURAL_SQL,
+    "product_rating_bands": reviews.PRODUCT_RATING_BANDS_SQL,
+    "rating_band_sales": reviews.RATING_BAND_SALES_SQL,
+    "rating_band_sales_natural": reviews.RATING_BAND_SALES_NATURAL_SQL,
+    "return_rate_by_band": reviews.RETURN_RATE_BY_BAND_SQL,
+    "return_rate_by_band_natural": reviews.RETURN_RATE_BY_BAND_NATURAL_SQL,
+    "review_impact": reviews.REVIEW_IMPACT_SQL,
 }

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import cohort as C
 from basketry.operators import funnel as FN
+from basketry.operators import reviews as V
 from basketry.operators import rfm as R
+from basketry.operators import sales as P
 from basketry.sources.tables import read_one
 
 
@@ -90,3 +92,82 @@ def cohort_retention(spark, root):
 
 def cohort_retention_matrix(spark, root):
     return C.cohort_matrix(C.cohort_retention(_t(spark, root, "orders")))
+
+
+# Sales --------------------------------------------------------------------------------
+
+
+def _sales_inputs(spark, root):
+    return (_t(spark, root, "order_items"), _t(spark, root, "products"),
+            _t(spark, root, "reviews"))
+
+
+def category_performance(spark, root):
+    return P.category_performance(*_sales_inputs(spark, root), weighting="joined")
+
+
+def category_performance_natural(spark, root):
+    return P.category_performance(*_sales_inputs(spark, root), weighting="natural")
+
+
+def top_products(spark, root):
+    return P.top_products(*_sales_inputs(spark, root), weighting="joined")
+
+
+def top_products_natural(spark, root):
+    return P.top_products(*_sales_inputs(spark, root), weighting="natural")
+
+
+def category_revenue_share(spark, root):
+    return P.category_revenue_share(category_performance(spark, root))
+
+
+def monthly_category_sales(spark, root):
+    return P.monthly_category_sales(_t(spark, root, "orders"), _t(spark, root, "order_items"),
+                                    _t(spark, root, "products"))
+
+
+def category_return_rate(spark, root):
+    return P.category_return_rate(_t(spark, root, "order_items"), _t(spark, root, "products"),
+                                  _t(spark, root, "orders"))
+
+
+# Reviews ------------------------------------------------------------------------------
+
+def _review_inputs(spark, root):
+    return (_t(spark, root, "products"), _t(spark, root, "reviews"),
+            _t(spark, root, "order_items"))
+
+
+def product_review_stats(spark, root):
+    return V.product_review_stats(*_review_inputs(spark, root), weighting="joined")
+
+
+def product_review_stats_natural(spark, root):
+    return V.product_review_stats(*_review_inputs(spark, root), weighting="natural")
+
+
+def product_rating_bands(spark, root):
+    return V.product_rating_bands(_t(spark, root, "products"), _t(spark, root, "reviews"))
+
+
+def rating_band_sales(spark, root):
+    return V.rating_band_sales(product_review_stats(spark, root))
+
+
+def rating_band_sales_natural(spark, root):
+    return V.rating_band_sales(product_review_stats_natural(spark, root))
+
+
+def return_rate_by_band(spark, root):
+    return V.return_rate_by_band(_t(spark, root, "reviews"), _t(spark, root, "orders"),
+                                 weighting="joined")
+
+
+def return_rate_by_band_natural(spark, root):
+    return V.return_rate_by_band(_t(spark, root, "reviews"), _t(spark, root, "orders"),
+                                 weighting="natural")
+
+
+def review_impact(spark, root):
+    return V.review_impact(rating_band_sales(spark, root), return_rate_by_band(spark, root))
