@@ -4,7 +4,7 @@ Each statement says what its report returns in plain SQL - many-to-many joins, g
 NTILE and all - so comparing it with the distributed operators checks their rewrites.
 """
 
-from basketry.operators import cohort, funnel, reviews, rfm, sales
+from basketry.operators import cohort, funnel, quality, reviews, rfm, sales
 
 REFERENCE_SQL = {
     "event_type_counts": funnel.EVENT_TYPE_COUNTS_SQL,
@@ -39,4 +39,9 @@ REFERENCE_SQL = {
     "return_rate_by_band": reviews.RETURN_RATE_BY_BAND_SQL,
     "return_rate_by_band_natural": reviews.RETURN_RATE_BY_BAND_NATURAL_SQL,
     "review_impact": reviews.REVIEW_IMPACT_SQL,
+    "data_quality_report": quality.DATA_QUALITY_REPORT_SQL,
+    "constraint_audit": quality.CONSTRAINT_AUDIT_SQL,
+    "quarantine_bad_rows": quality.QUARANTINE_BAD_ROWS_SQL,
+    "order_total_mismatch": quality.ORDER_TOTAL_MISMATCH_SQL,
+    **{f"dq_{name}": sql for name, sql in quality.DQ_SQL.items()},
 }

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import cohort as C
 from basketry.operators import funnel as FN
+from basketry.operators import quality as Q
 from basketry.operators import reviews as V
 from basketry.operators import rfm as R
 from basketry.operators import sales as P
-from basketry.sources.tables import read_one
+from basketry.session import run_dir
+from basketry.sources.tables import read_one, read_shop_tables
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -171,3 +173,60 @@ def return_rate_by_band_natural(spark, root):
 
 def review_impact(spark, root):
     return V.review_impact(rating_band_sales(spark, root), return_rate_by_band(spark, root))
+
+
+# Data quality -------------------------------------------------------------------------
+
+def dq_null_order_user(spark, root):
+    return Q.dq_null_order_user(_t(spark, root, "orders"))
+
+
+def dq_null_item_product(spark, root):
+    return Q.dq_null_item_product(_t(spark, root, "order_items"))
+
+
+def dq_duplicate_orders(spark, root):
+    return Q.dq_duplicate_orders(_t(spark, root, "orders"))
+
+
+def dq_duplicate_users(spark, root):
+    return Q.dq_duplicate_users(_t(spark, root, "users"))
+
+
+def dq_orphan_orders(spark, root):
+    return Q.dq_orphan_orders(_t(spark, root, "orders"), _t(spark, root, "users"))
+
+
+def dq_orphan_items(spark, root):
+    return Q.dq_orphan_items(_t(spark, root, "order_items"), _t(spark, root, "orders"))
+
+
+def dq_orphan_reviews(spark, root):
+    return Q.dq_orphan_reviews(_t(spark, root, "reviews"), _t(spark, root, "orders"))
+
+
+def dq_negative_item_total(spark, root):
+    return Q.dq_negative_item_total(_t(spark, root, "order_items"))
+
+
+def dq_rating_range(spark, root):
+    return Q.dq_rating_range(_t(spark, root, "reviews"))
+
+
+def data_quality_report(spark, root):
+    return Q.quality_report(_t(spark, root, "users"), _t(spark, root, "orders"),
+                            _t(spark, root, "order_items"), _t(spark, root, "reviews"))
+
+
+def constraint_audit(spark, root):
+    return Q.constraint_audit(read_shop_tables(spark, root).as_dict())
+
+
+def quarantine_bad_rows(spark, root):
+    """Writes clean and quarantined rows below a fresh folder of the shared directory."""
+    return Q.quarantine_bad_rows(read_shop_tables(spark, root).as_dict(),
+                                 run_dir(spark, "quarantine"))
+
+
+def order_total_mismatch(spark, root):
+    return Q.order_total_mismatch(_t(spark, root, "orders"), _t(spark, root, "order_items"))

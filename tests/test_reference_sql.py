@@ -7,7 +7,7 @@ from basketry.plans.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same_rows, duck_rows
 
 ORDERED = {"cohort_retention", "funnel_stages", "funnel_conversion", "rfm_segment_summary",
-           "top_products", "top_products_natural"}
+           "top_products", "top_products_natural", "data_quality_report"}
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
