@@ -17,7 +17,7 @@ def parse_typed_date(text: Column, formats: tuple[str, ...] = DATE_FORMATS) -> C
     in turn. Years must have four digits and be at least 1; impossible days give NULL.
     """
     day_part = F.regexp_extract(F.trim(text), r"^([^ T]*)", 1)
-    parsed = F.coalesce(*[F.try_to_date(day_part, F.lit(fmt)) for fmt in formats])
+    parsed = F.coalesce(*[F.try_to_date(day_part, fmt) for fmt in formats])
     return F.when(F.year(parsed) >= 1, parsed)
 
 

@@ -4,7 +4,7 @@ Each statement says what its report returns in plain SQL - many-to-many joins, g
 NTILE and all - so comparing it with the distributed operators checks their rewrites.
 """
 
-from basketry.operators import cohort, funnel, quality, reviews, rfm, sales
+from basketry.operators import clickstream, cohort, funnel, quality, reviews, rfm, sales
 
 REFERENCE_SQL = {
     "event_type_counts": funnel.EVENT_TYPE_COUNTS_SQL,
@@ -44,4 +44,12 @@ REFERENCE_SQL = {
     "quarantine_bad_rows": quality.QUARANTINE_BAD_ROWS_SQL,
     "order_total_mismatch": quality.ORDER_TOTAL_MISMATCH_SQL,
     **{f"dq_{name}": sql for name, sql in quality.DQ_SQL.items()},
+    "product_conversion_rates": clickstream.PRODUCT_CONVERSION_RATES_SQL,
+    "stream_ingest_events": "SELECT * FROM web_events",
+    "stream_event_type_counts": funnel.EVENT_TYPE_COUNTS_SQL,
+    "stream_event_dedup": clickstream.FIRST_DELIVERY_SQL,
+    "stream_daily_active_users": clickstream.DAILY_ACTIVE_USERS_SQL,
+    "stream_hourly_event_counts": clickstream.HOURLY_EVENT_COUNTS_SQL,
+    "stream_daily_product_views": clickstream.DAILY_PRODUCT_VIEWS_SQL,
+    "stream_user_sessions": clickstream.USER_SESSIONS_SQL,
 }

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry.operators import clickstream as K
 from basketry.operators import cohort as C
 from basketry.operators import funnel as FN
 from basketry.operators import quality as Q
@@ -15,6 +16,7 @@ from basketry.operators import reviews as V
 from basketry.operators import rfm as R
 from basketry.operators import sales as P
 from basketry.session import run_dir
+from basketry.sources import ingest as I
 from basketry.sources.tables import read_one, read_shop_tables
 
 
@@ -230,3 +232,29 @@ def quarantine_bad_rows(spark, root):
 
 def order_total_mismatch(spark, root):
     return Q.order_total_mismatch(_t(spark, root, "orders"), _t(spark, root, "order_items"))
+
+
+# Ingest -------------------------------------------------------------------------------
+
+def normalize_review_dates(spark, root):
+    reviews = _t(spark, root, "reviews")
+    return I.normalize_dates(reviews).select("review_id", "review_date")
+
+
+def ingest_shop_tables(spark, root):
+    """Stores the tables below the shared directory, in a folder fixed per source."""
+    return I.ingest_tables(read_shop_tables(spark, root), I.store_dir(spark, root))
+
+
+def load_and_check_shop_data(spark, root):
+    """Stores the tables, then reports the nine checks on the stored copy."""
+    store = I.store_dir(spark, root)
+    I.ingest_tables(read_shop_tables(spark, root), store).collect()
+    t = I.read_stored(spark, store)
+    return Q.quality_report(t.users, t.orders, t.order_items, t.reviews)
+
+
+# Click stream -------------------------------------------------------------------------
+
+def product_conversion_rates(spark, root):
+    return K.product_conversion_rates(_t(spark, root, "events"))

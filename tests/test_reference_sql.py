@@ -2,7 +2,7 @@
 
 import pytest
 
-from basketry.plans import reports
+from basketry.plans import reports, streams
 from basketry.plans.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same_rows, duck_rows
 
@@ -15,4 +15,5 @@ ORDERED = {"cohort_retention", "funnel_stages", "funnel_conversion", "rfm_segmen
 def test_report_matches_reference_sql(spark, data_root, name, folder):
     root = f"{data_root}/{folder}"
     cols, rows = duck_rows(root, REFERENCE_SQL[name])
-    assert_same_rows(getattr(reports, name)(spark, root), cols, rows, ordered=name in ORDERED)
+    module = streams if name.startswith("stream_") else reports
+    assert_same_rows(getattr(module, name)(spark, root), cols, rows, ordered=name in ORDERED)
