@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry.operators import approx as A
 from basketry.operators import clickstream as K
+from basketry.operators import customers as CU
+from basketry.operators import models as M
 from basketry.operators import cohort as C
 from basketry.operators import funnel as FN
 from basketry.operators import quality as Q
@@ -258,3 +261,34 @@ def load_and_check_shop_data(spark, root):
 
 def product_conversion_rates(spark, root):
     return K.product_conversion_rates(_t(spark, root, "events"))
+
+
+def approx_daily_active_users(spark, root):
+    return A.approx_daily_active_users(_t(spark, root, "events"))
+
+
+def approx_order_value_quantiles(spark, root):
+    return A.approx_order_value_quantiles(_t(spark, root, "orders"))
+
+
+def approx_top_viewed_products(spark, root):
+    return A.top_viewed_products(_t(spark, root, "events"))
+
+
+# Customers and models -------------------------------------------------------------------
+
+def customer_360(spark, root):
+    orders = _t(spark, root, "orders")
+    return CU.customer_360(_t(spark, root, "users"), orders, _t(spark, root, "reviews"),
+                           _t(spark, root, "events"),
+                           R.rfm_segments(R.rfm_scores(R.rfm_metrics(orders))),
+                           C.cohort_assignment(orders))
+
+
+def rfm_kmeans_segments(spark, root):
+    return M.rfm_kmeans_segments(R.rfm_metrics(_t(spark, root, "orders")))
+
+
+def return_risk_model(spark, root):
+    return M.return_risk_model(_t(spark, root, "orders"), _t(spark, root, "reviews"),
+                               _t(spark, root, "order_items"))
