@@ -61,20 +61,46 @@ def daily_product_views(events: DataFrame) -> DataFrame:
                  F.count_distinct("user_id").alias("viewers")))
 
 
-def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+# Events are numbered per visitor and hour of event time; a visitor's hours are then
+# stitched together through one summary row per (visitor, hour).
+SESSION_BUCKET_SECONDS = 3600
+
+
+def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
+                  bucket_seconds: int = SESSION_BUCKET_SECONDS) -> DataFrame:
     """Sessions of known visitors: consecutive events (by event time) at most
     ``gap_seconds`` apart belong to one session. Per session: user_id, session_start,
     session_end, events and the views, carts and purchases among them. Expects
     deduplicated input.
+
+    No step orders all events of one visitor in one task. Events are windowed per
+    (visitor, time bucket); what crosses bucket edges - the previous event before a
+    bucket, and the session open when a bucket begins - comes from one summary row per
+    (visitor, bucket), so a visitor with a huge share of the stream is spread over as
+    many tasks as it has active buckets.
     """
-    by_user = Window.partitionBy("user_id").orderBy("event_timestamp", "event_id")
-    gap = (F.unix_micros(F.col("event_timestamp").cast("timestamp"))
-           - F.unix_micros(F.lag("event_timestamp").over(by_user).cast("timestamp")))
-    flagged = (events.where(F.col("user_id").isNotNull())
-               .withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1)
-                           .otherwise(0)))
-    numbered = flagged.withColumn(
-        "_session", F.sum("_new").over(by_user.rowsBetween(Window.unboundedPreceding, 0)))
+    us = F.unix_micros(F.col("event_timestamp").cast("timestamp"))
+    gap_us = gap_seconds * 1_000_000
+    e = (events.where(F.col("user_id").isNotNull())
+         .withColumn("_us", us)
+         .withColumn("_b", F.floor(F.col("_us") / (bucket_seconds * 1_000_000))))
+    in_bucket = Window.partitionBy("user_id", "_b").orderBy("_us", "event_id")
+    over_buckets = Window.partitionBy("user_id").orderBy("_b")
+
+    edges = (e.groupBy("user_id", "_b").agg(F.max("_us").alias("_last_us"))
+             .withColumn("_prev_us", F.lag("_last_us").over(over_buckets))
+             .select("user_id", "_b", "_prev_us"))
+    prev = F.coalesce(F.lag("_us").over(in_bucket), F.col("_prev_us"))
+    flagged = (e.join(edges, ["user_id", "_b"])
+               .withColumn("_start", F.when(prev.isNull() | (F.col("_us") - prev > gap_us),
+                                            F.col("_us"))))
+    carried = (flagged.groupBy("user_id", "_b").agg(F.max("_start").alias("_bucket_start"))
+               .withColumn("_open", F.last("_bucket_start", ignorenulls=True).over(
+                   over_buckets.rowsBetween(Window.unboundedPreceding, -1)))
+               .select("user_id", "_b", "_open"))
+    started = F.max("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
+    numbered = (flagged.join(carried, ["user_id", "_b"])
+                .withColumn("_session", F.coalesce(started, F.col("_open"))))
     return (numbered.groupBy("user_id", "_session")
             .agg(F.min("event_timestamp").alias("session_start"),
                  F.max("event_timestamp").alias("session_end"),

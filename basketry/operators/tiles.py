@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.session import shared_dir
+
 # Rows per range; a range is numbered by one task, so this bounds the work of a task.
 DEFAULT_ROWS_PER_RANGE = 2_000_000
 # Sample keys drawn per range; more gives better balanced ranges.
@@ -86,6 +88,7 @@ def add_ntiles(df: DataFrame, keys: dict[str, Column], k: int,
     n = df.count() if total is None else total
     ranges = max(1, math.ceil(n / rows_per_range))
     if ranges > 1:
+        shared_dir(df.sparkSession)
         df = df.checkpoint(eager=True)
     keyed = df
     names = []
