@@ -24,6 +24,7 @@ REFERENCE_SQL = {
     "cohort_active_users": cohort.COHORT_ACTIVE_USERS_SQL,
     "cohort_retention": cohort.COHORT_RETENTION_SQL,
     "cohort_retention_matrix": cohort.COHORT_RETENTION_MATRIX_SQL,
+    "repeat_purchase_interval": cohort.REPEAT_PURCHASE_INTERVALS_SQL,
     "category_performance": sales.CATEGORY_PERFORMANCE_SQL,
     "category_performance_natural": sales.CATEGORY_PERFORMANCE_NATURAL_SQL,
     "top_products": sales.TOP_PRODUCTS_SQL,

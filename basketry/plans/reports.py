@@ -101,6 +101,10 @@ def cohort_retention_matrix(spark, root):
     return C.cohort_matrix(C.cohort_retention(_t(spark, root, "orders")))
 
 
+def repeat_purchase_interval(spark, root):
+    return C.repeat_purchase_intervals(_t(spark, root, "orders"))
+
+
 # Sales --------------------------------------------------------------------------------
 
 
