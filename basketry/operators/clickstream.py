@@ -61,6 +61,25 @@ def daily_product_views(events: DataFrame) -> DataFrame:
                  F.count_distinct("user_id").alias("viewers")))
 
 
+def rolling_product_views(events: DataFrame, window_minutes: int = 60,
+                          slide_minutes: int = 15) -> DataFrame:
+    """Views per product over sliding windows of event time: window_start, window_end,
+    product_id, views. Windows last ``window_minutes`` and start every ``slide_minutes``
+    (aligned to the clock), so each view counts in window_minutes / slide_minutes
+    windows; only windows with a view appear. Expects deduplicated input.
+
+    Spark expands each view into its windows and combines them per (window, product)
+    inside each task before the shuffle, so a product with a tenth of all views costs
+    one partial row per window and task.
+    """
+    slot = F.window("event_timestamp", f"{window_minutes} minutes", f"{slide_minutes} minutes")
+    return (events.where((F.col("event_type") == "view") & F.col("product_id").isNotNull())
+            .groupBy(slot.alias("w"), "product_id")
+            .agg(F.count(F.lit(1)).alias("views"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "product_id", "views"))
+
+
 # Events are numbered per visitor and hour of event time; a visitor's hours are then
 # stitched together through one summary row per (visitor, hour).
 SESSION_BUCKET_SECONDS = 3600
@@ -154,3 +173,12 @@ SELECT user_id, min(event_timestamp) AS session_start, max(event_timestamp) AS s
        count(*) FILTER (WHERE event_type = 'cart') AS carts,
        count(*) FILTER (WHERE event_type = 'purchase') AS purchases
 FROM s GROUP BY user_id, sid"""
+
+ROLLING_PRODUCT_VIEWS_SQL = f"""
+WITH e AS (SELECT * FROM ({FIRST_DELIVERY_SQL}) d
+           WHERE event_type = 'view' AND product_id IS NOT NULL),
+w AS (SELECT product_id,
+             time_bucket(INTERVAL 15 MINUTE, event_timestamp) - k * INTERVAL 15 MINUTE AS window_start
+      FROM e, range(4) t(k))
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, product_id, count(*) AS views
+FROM w GROUP BY window_start, product_id"""

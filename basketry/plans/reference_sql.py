@@ -53,4 +53,5 @@ REFERENCE_SQL = {
     "stream_hourly_event_counts": clickstream.HOURLY_EVENT_COUNTS_SQL,
     "stream_daily_product_views": clickstream.DAILY_PRODUCT_VIEWS_SQL,
     "stream_user_sessions": clickstream.USER_SESSIONS_SQL,
+    "stream_rolling_product_views": clickstream.ROLLING_PRODUCT_VIEWS_SQL,
 }

@@ -59,3 +59,7 @@ def stream_daily_product_views(spark, root):
 
 def stream_user_sessions(spark, root):
     return K.user_sessions(_deduplicated(spark, root, "stream_user_sessions"))
+
+
+def stream_rolling_product_views(spark, root):
+    return K.rolling_product_views(_deduplicated(spark, root, "stream_rolling_product_views"))
