@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+ROCKSDB_STATE_STORE = (
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
 # Settings every job relies on: adaptive execution re-plans joins and partition counts from
 # runtime sizes, splits skewed join partitions, and a fixed UTC zone keeps dates stable.
 RECOMMENDED_CONF = {
@@ -14,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state lives in RocksDB on local disk instead of executor memory: the
+    # click-stream dedup keeps one state row per event id for good.
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
 }
 
 

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketry import schema as S
 from basketry.operators.funnel import event_counts
+from basketry.session import ROCKSDB_STATE_STORE
 from basketry.sources.tables import conform
 
 EVENT_COLUMNS = [f.name for f in S.EVENTS.fields]
@@ -70,9 +71,21 @@ def running_type_counts(stream: DataFrame, table: str, checkpoint: str) -> Strea
             .option("checkpointLocation", checkpoint).foreachBatch(write).start())
 
 
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, snapshotted to the checkpoint)
+    rather than in executor memory. Takes effect for queries started afterwards with a
+    new checkpoint; a restarted query keeps the store its checkpoint was made with."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+
+
 def first_deliveries(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Track the earliest delivery of every event id, writing each micro-batch's changed
-    ids below ``table`` (one folder per batch id)."""
+    ids below ``table`` (one folder per batch id).
+
+    The state holds one row per event id ever seen, so it is kept in RocksDB whatever
+    the session's default store is.
+    """
+    use_disk_state(stream.sparkSession)
     earliest = (stream.groupBy("event_id")
                 .agg(F.min_by(F.struct(*EVENT_COLUMNS), "received_at").alias("e"))
                 .select("e.*"))
