@@ -236,17 +236,18 @@ def quarantine_bad_rows(tables: dict[str, DataFrame], out_dir: str) -> DataFrame
     row_id, rule. Returns the quarantine table as written.
 
     Each table's flags are written once to ``checked/<table>``, and both outputs are
-    derived from that copy, so a restarted run sees the same rows.
+    derived from that copy, so they agree even if a task is retried. ``out_dir`` must not
+    exist yet: nothing already there is replaced.
     """
     for table in S.TABLE_NAMES:
-        flag_rows(tables, table).write.mode("overwrite").parquet(f"{out_dir}/checked/{table}")
+        flag_rows(tables, table).write.parquet(f"{out_dir}/checked/{table}")
     spark = tables["orders"].sparkSession
     quarantined = []
     for table in S.TABLE_NAMES:
         checked = spark.read.parquet(f"{out_dir}/checked/{table}")
-        clean_rows(checked).write.mode("overwrite").parquet(f"{out_dir}/clean/{table}")
+        clean_rows(checked).write.parquet(f"{out_dir}/clean/{table}")
         quarantined.append(quarantine_rows(checked, table))
-    reduce(DataFrame.unionByName, quarantined).write.mode("overwrite").parquet(
+    reduce(DataFrame.unionByName, quarantined).write.parquet(
         f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/quarantine")
 

@@ -78,7 +78,7 @@ def _run(spark: SparkSession, results: dict, out: str) -> DataFrame:
     rows = []
     for name, (question, build) in results.items():
         path = f"{out}/{name}"
-        build().write.mode("overwrite").parquet(path)
+        build().write.parquet(path)
         rows.append((name, question, path))
     listing = spark.createDataFrame(rows, "result string, question string, path string")
     counts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count"))

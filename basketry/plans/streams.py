@@ -31,7 +31,7 @@ def stream_event_type_counts(spark, root):
     work = run_dir(spark, "stream_event_type_counts")
     ST.run_until_caught_up(ST.running_type_counts(_stream(spark, root), f"{work}/counts",
                                                   f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/counts")
+    return ST.read_running_counts(spark, f"{work}/counts")
 
 
 def _deduplicated(spark: SparkSession, root: str, job: str) -> DataFrame:

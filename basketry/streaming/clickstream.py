@@ -2,9 +2,10 @@
 
 The stream is read in arrival order from a folder of Parquet files. Every sink is
 restart-safe: the query's progress lives in its checkpoint folder, and each sink writes
-either through Spark's file sink (which commits files with the batch) or into a folder
-named after the micro-batch id, overwritten when a batch is replayed after a failure, so
-a stop and restart neither loses nor repeats rows.
+either through Spark's file sink (which commits files with the batch) or into a new
+folder per micro-batch attempt, which the readers collapse when a batch is replayed
+after a failure, so a stop and restart neither loses nor repeats rows. No sink deletes
+or overwrites anything.
 
 Redelivered events (same event_id, later received_at) are removed with a streaming
 aggregation keyed by event_id that keeps the earliest delivery (``min_by`` on
@@ -16,6 +17,8 @@ takes the earliest emitted row per id, so those re-emissions collapse again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,18 +60,28 @@ def append_events(stream: DataFrame, table: str, checkpoint: str) -> StreamingQu
 
 
 def _write_batch(table: str):
+    """Write each micro-batch to a new folder ``batch=<id>/attempt=<uuid>`` below ``table``.
+    Nothing is overwritten: a batch replayed after a restart adds a second attempt with
+    the same rows, which the readers collapse."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        batch.write.parquet(f"{table}/batch={batch_id}/attempt={uuid.uuid4().hex}")
     return write
 
 
 def running_type_counts(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Keep funnel event counts (views, wishlists, carts, purchases) up to date in
-    ``table``: one row, replaced after every micro-batch."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+    ``table``: one row per micro-batch, the counts so far; read the current counts with
+    :func:`read_running_counts`."""
     return (event_counts(stream).writeStream.outputMode("complete")
-            .option("checkpointLocation", checkpoint).foreachBatch(write).start())
+            .option("checkpointLocation", checkpoint).foreachBatch(_write_batch(table)).start())
+
+
+def read_running_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The current counts written by :func:`running_type_counts`: the row of the latest
+    micro-batch (attempts of one batch hold equal rows)."""
+    rows = spark.read.parquet(table)
+    latest = rows.agg(F.max("batch").alias("batch"))
+    return rows.join(latest, "batch").drop("batch", "attempt").dropDuplicates()
 
 
 def use_disk_state(spark: SparkSession) -> None:

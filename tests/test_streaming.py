@@ -64,4 +64,4 @@ def test_append_and_running_counts_survive_restart(spark, odd):
     stored = ST.read_appended(spark, f"{work}/events")
     assert stored.count() == events.count()
     assert stored.exceptAll(events).count() == 0
-    assert spark.read.parquet(f"{work}/counts").collect() == event_counts(events).collect()
+    assert ST.read_running_counts(spark, f"{work}/counts").collect() == event_counts(events).collect()
