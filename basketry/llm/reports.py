@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm import private_data, secret_scan
+from basketry.llm.decontaminate import find_leaks
 from basketry.llm.exact_dedup import exact_copies
+from basketry.llm.language_model import score_texts
+from basketry.llm.near_duplicates import near_duplicates
 from basketry.llm.packing import pack_documents
 from basketry.llm.private_data import find_private_data
+from basketry.llm.quality import score_quality
 from basketry.llm.secret_scan import scan_versions
 from basketry.llm.spans import joined_spans, kind_count
 from basketry.llm.storage import read_table
@@ -22,17 +26,35 @@ def exact_copies_report(spark: SparkSession, root: str) -> DataFrame:
     return exact_copies(read_table(spark, root, "documents"), keep="largest")
 
 
+def language_model_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability; four fifths of them, by id, teach the model."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scores = score_texts(read_table(spark, root, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
 def private_data_report(spark: SparkSession, root: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = find_private_data(read_table(spark, root, "documents"))
     return _span_report(found, "doc_id", private_data.BASE_KINDS, private_data.KINDS)
 
 
+def benchmark_leaks_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item."""
+    return find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
 def token_counts_report(spark: SparkSession, root: str) -> DataFrame:
     """The exact histogram of document lengths in tokens, with totals for every limit."""
     return length_histogram(encoded_lengths(read_table(spark, root, "documents")))
 
 
+def near_duplicates_report(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85% of their three-word shingles."""
+    return near_duplicates(read_table(spark, root, "documents"), words=3, percent=85)
+
+
 def url_verdicts_report(spark: SparkSession, root: str) -> DataFrame:
     """Which pages to fetch, by host rules and character models."""
     return filter_urls(read_table(spark, root, "pages"))
@@ -43,6 +65,11 @@ def packed_documents_report(spark: SparkSession, root: str) -> DataFrame:
     return pack_documents(read_table(spark, root, "documents"))
 
 
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality score and whether it is accepted."""
+    return score_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
 def secrets_report(spark: SparkSession, root: str) -> DataFrame:
     """Counts and places of secrets in every document, from a ledger begun with this call."""
     kinds = tuple(rule.kind for rule in secret_scan.RULES)
