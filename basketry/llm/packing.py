@@ -28,6 +28,8 @@ GROUPS = 384
 # Pieces up to this part of a sequence are small: they fill what the others leave.
 SMALL_PART = 3
 PIECES_PER_TASK = 200_000
+# Ids take several times the room of their text while they are put together.
+BATCH_BYTES = 3 << 20
 
 
 def encode_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY,
@@ -40,7 +42,7 @@ def encode_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     path = tokenizer or default_tokenizer()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
+        for batch in portions(batches, most_bytes=BATCH_BYTES):
             ids, bounds = text_ids(batch.column("text"), word_encoder(path))
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
             sizes = np.diff(bounds) + 1
