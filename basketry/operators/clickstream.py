@@ -7,7 +7,7 @@ combines rows inside each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.labels import FUNNEL_EVENT_STAGES
@@ -45,11 +45,20 @@ def daily_active_users(events: DataFrame) -> DataFrame:
 def hourly_event_counts(events: DataFrame) -> DataFrame:
     """Per clock hour of event time and event type (NULL type is a value): events and
     distinct known users. Expects deduplicated input."""
-    hour = F.date_trunc("hour", "event_timestamp").cast("timestamp_ntz")
-    return (events.groupBy(hour.alias("window_start"),
-                           "event_type")
+    # A window on the stored timestamp stays clear of the session's time zone.
+    hour = F.window("event_timestamp", "1 hour")
+    return (events.groupBy(hour.alias("_hour"), "event_type")
             .agg(F.count(F.lit(1)).alias("events"),
-                 F.count_distinct("user_id").alias("users")))
+                 F.count_distinct("user_id").alias("users"))
+            .select(F.col("_hour.start").alias("window_start"), "event_type", "events", "users"))
+
+
+def stored_micros(timestamp: str) -> Column:
+    """Microseconds since 1970 as the stored clock reads, whatever the session's time zone."""
+    seconds = (F.unix_date(F.col(timestamp).cast("date")) * F.lit(86_400).cast("long")
+               + F.hour(timestamp) * 3_600 + F.minute(timestamp) * 60)
+    fraction = F.date_part(F.lit("SECOND"), F.col(timestamp)) * 1_000_000
+    return seconds * 1_000_000 + fraction.cast("long")
 
 
 def daily_product_views(events: DataFrame) -> DataFrame:
@@ -98,7 +107,7 @@ def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     (visitor, bucket), so a visitor with a huge share of the stream is spread over as
     many tasks as it has active buckets.
     """
-    us = F.unix_micros(F.col("event_timestamp").cast("timestamp"))
+    us = stored_micros("event_timestamp")
     gap_us = gap_seconds * 1_000_000
     e = (events.where(F.col("user_id").isNotNull())
          .withColumn("_us", us)

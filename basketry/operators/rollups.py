@@ -24,19 +24,11 @@ def check_weighting(weighting: str) -> None:
         raise ValueError(f"weighting must be '{JOINED}' or '{NATURAL}', not {weighting!r}")
 
 
-def line_pairs(order_items: DataFrame) -> DataFrame:
-    """(product_id, order_id) with lines, units and revenue of their order lines."""
-    return (order_items.groupBy("product_id", "order_id")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.sum("quantity").alias("units"),
-                 F.sum("item_total").alias("revenue")))
-
-
 def sales_by_product(order_items: DataFrame) -> DataFrame:
     """product_id, lines, units, revenue over all order lines of each product."""
-    return (line_pairs(order_items).groupBy("product_id")
-            .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"),
-                 F.sum("revenue").alias("revenue")))
+    return (order_items.groupBy("product_id")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
+                 F.sum("item_total").alias("revenue")))
 
 
 def reviews_by_product(reviews: DataFrame) -> DataFrame:

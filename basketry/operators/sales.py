@@ -15,17 +15,15 @@ from pyspark.sql import functions as F
 from basketry.functions.dates import month_label
 from basketry.functions.labels import RETURNED
 from basketry.functions.numeric import half_up_sql, ratio_half_up, round_half_up
-from basketry.operators.rollups import (JOINED, NATURAL, check_weighting, line_pairs,
-                                        review_weight, reviews_by_product)
+from basketry.operators.rollups import (JOINED, NATURAL, check_weighting, review_weight,
+                                        reviews_by_product, sales_by_product)
 
 
 def _sold_products(order_items: DataFrame, products: DataFrame, reviews: DataFrame,
                    weighting: str) -> DataFrame:
     """One row per sold catalog product with its rollups and weight ``w``."""
-    sales = (line_pairs(order_items).groupBy("product_id")
-             .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"),
-                  F.sum("revenue").alias("revenue")))
-    return (sales.join(products.select("product_id", "product_name", "category", "price"),
+    return (sales_by_product(order_items)
+            .join(products.select("product_id", "product_name", "category", "price"),
                        "product_id")
             .join(reviews_by_product(reviews), "product_id", "left")
             .withColumn("w", review_weight(weighting)))
@@ -37,8 +35,8 @@ def category_performance(order_items: DataFrame, products: DataFrame, reviews: D
     total_revenue (0 decimals), avg_price and avg_review_rating (2 decimals) and
     review_count (distinct reviews); highest revenue first. A NULL category is a group.
 
-    Distinct orders are not additive over products, so they are counted from the
-    (product, order) pairs; the other figures from one row per product.
+    Distinct orders are not additive over products, so they are counted from the lines of
+    each category; the other figures from one row per product.
     """
     check_weighting(weighting)
     sold = _sold_products(order_items, products, reviews, weighting)
@@ -57,7 +55,7 @@ def category_performance(order_items: DataFrame, products: DataFrame, reviews: D
                     F.sum(rating_den).alias("_rating_den"),
                     F.coalesce(F.sum("distinct_reviews"), F.lit(0)).cast("long")
                     .alias("review_count")))
-    orders = (line_pairs(order_items)
+    orders = (order_items.select("product_id", "order_id")
               .join(products.select("product_id", "category"), "product_id")
               .groupBy("category").agg(F.count_distinct("order_id").alias("total_orders")))
     return (figures.join(orders, figures["category"].eqNullSafe(orders["category"]))
@@ -124,7 +122,7 @@ def category_return_rate(order_items: DataFrame, products: DataFrame,
     returned = (orders.where(F.col("order_id").isNotNull())
                 .groupBy("order_id")
                 .agg(F.max((F.col("order_status") == RETURNED).cast("int")).alias("returned")))
-    per_order = (order_items.select("product_id", "order_id").distinct()
+    per_order = (order_items.select("product_id", "order_id")
                  .join(products.select("product_id", "category"), "product_id")
                  .select("category", "order_id").distinct()
                  .join(returned, "order_id"))

@@ -1,29 +1,21 @@
 """Exact global tiles (``NTILE``) without funnelling every row through one task.
 
 ``ntile(k) OVER (ORDER BY key)`` needs each row's global position, and Spark evaluates a
-window without ``PARTITION BY`` in a single partition. Here the sort key is cut into
-ranges at split points drawn from a bounded sample; rows are numbered inside each range
-(one window partition per range), and the range's offset - the number of rows in all
-lower ranges - turns that local number into the global position. The split points only
-affect balance, never the result, and they are fixed as literals in the plan, so every
-branch that reads them agrees. Because the key includes a unique tie-break, even a value
-shared by most rows is spread over many ranges.
+window without ``PARTITION BY`` in a single partition. Here the rows are dealt into ranges of
+the sort key and sorted within them, as Spark does for a global sort. A row's position is
+then its place in its range plus the number of rows in all lower ranges. Because the key
+includes a unique tie-break, even a value shared by most rows is spread over many ranges.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.session import shared_dir
+from basketry.session import run_dir
 
-# Rows per range; a range is numbered by one task, so this bounds the work of a task.
-DEFAULT_ROWS_PER_RANGE = 2_000_000
-# Sample keys drawn per range; more gives better balanced ranges.
-SAMPLES_PER_RANGE = 20
+# monotonically_increasing_id() holds the partition above these bits and the row below.
+ROW_BITS = 33
 
 
 def sort_key(*parts: tuple[Column, bool, bool]) -> Column:
@@ -40,16 +32,6 @@ def sort_key(*parts: tuple[Column, bool, bool]) -> Column:
     return F.struct(*fields)
 
 
-def _bucket_expr(key: Column, splits: Sequence[Column], lo: int, hi: int) -> Column:
-    """Index of the range holding ``key``: the number of splits below it (binary search
-    written out as nested CASE, so each row does log2(len(splits)) comparisons)."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key <= splits[mid], _bucket_expr(key, splits, lo, mid)).otherwise(
-        _bucket_expr(key, splits, mid + 1, hi))
-
-
 def _tile_of_position(pos: Column, n: Column, k: int) -> Column:
     """Tile of 1-based position ``pos`` among ``n`` rows: the first n mod k tiles hold one
     row more than the others, as ``NTILE`` does."""
@@ -61,57 +43,38 @@ def _tile_of_position(pos: Column, n: Column, k: int) -> Column:
             ).cast("int")
 
 
-def _split_points(df: DataFrame, key: Column, ranges: int, n: int) -> list[Column]:
-    """``ranges - 1`` literal split points from a sample of about 20 keys per range."""
-    fraction = min(1.0, ranges * SAMPLES_PER_RANGE / max(n, 1))
-    keyed = df.select(key.alias("k"))
-    key_type = keyed.schema["k"].dataType
-    sample = sorted(tuple(r[0]) for r in keyed.sample(fraction=fraction, seed=17).collect())
-    if not sample:
-        return []
-    step = len(sample) / ranges
-    cut = sorted({sample[int(step * i)] for i in range(1, ranges) if int(step * i) < len(sample)})
-    return [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
-                       for v, f in zip(point, key_type.fields)]) for point in cut]
+def with_position(df: DataFrame, key: Column, ranges: int | None = None) -> DataFrame:
+    """Add ``_position``, each row's place (from 1) in the order of ``key``, and ``_total``,
+    the number of rows.
+
+    The sorted rows are written to the shared folder, which fixes their numbers even if a
+    task has to be repeated. ``ranges`` sets how many ranges there are; by default Spark
+    chooses by size.
+    """
+    keyed = df.withColumn("_key", key)
+    dealt = keyed.repartitionByRange(ranges, "_key") if ranges else keyed.repartitionByRange("_key")
+    numbered = (dealt.sortWithinPartitions("_key").drop("_key")
+                .withColumn("_id", F.monotonically_increasing_id()))
+    path = run_dir(df.sparkSession, "tiles")
+    numbered.write.parquet(path)
+    rows = (df.sparkSession.read.schema(numbered.schema).parquet(path)
+            .withColumn("_range", F.shiftright("_id", ROW_BITS)))
+    # One row per range, so these windows and the broadcast stay small at any data size.
+    lower = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+               .select("_range", F.coalesce(F.sum("_rows").over(lower), F.lit(0)).alias("_before"),
+                       F.sum("_rows").over(Window.partitionBy()).alias("_total")))
+    place = F.col("_id").bitwiseAND(F.lit((1 << ROW_BITS) - 1)) + 1
+    return (rows.join(F.broadcast(offsets), "_range")
+            .withColumn("_position", F.col("_before") + place).drop("_range", "_id", "_before"))
 
 
 def add_ntiles(df: DataFrame, keys: dict[str, Column], k: int,
-               rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-               total: int | None = None) -> DataFrame:
+               ranges: int | None = None) -> DataFrame:
     """Add one column per entry of ``keys``: ``ntile(k)`` over the whole frame ordered by
-    that key. Each key must be unique per row (include a tie-break).
-
-    Counting the rows is one small job; above ``rows_per_range`` rows the frame is
-    checkpointed to the shared folder (it is read once per key and once for the result)
-    and each key is sampled once to fix its split points.
-    """
-    n = df.count() if total is None else total
-    ranges = max(1, math.ceil(n / rows_per_range))
-    if ranges > 1:
-        shared_dir(df.sparkSession)
-        df = df.checkpoint(eager=True)
-    keyed = df
-    names = []
-    for i, (out, key) in enumerate(keys.items()):
-        kcol, rcol, ocol = f"_k{i}", f"_r{i}", f"_o{i}"
-        splits = _split_points(df, key, ranges, n) if ranges > 1 else []
-        keyed = keyed.withColumn(kcol, key).withColumn(
-            rcol, _bucket_expr(F.col(kcol), splits, 0, len(splits)) if splits else F.lit(0))
-        names.append((out, kcol, rcol, ocol))
-    plan = keyed
-    for out, kcol, rcol, ocol in names:
-        local = F.row_number().over(Window.partitionBy(rcol).orderBy(kcol))
-        if ranges > 1:
-            # One row per range; the window over it sees at most `ranges` rows, so the
-            # broadcast size is bounded by the range count, not by the data.
-            offsets = (keyed.groupBy(rcol).agg(F.count(F.lit(1)).alias("_rows"))
-                       .select(rcol, F.coalesce(F.sum("_rows").over(
-                           Window.orderBy(rcol).rowsBetween(Window.unboundedPreceding, -1)),
-                           F.lit(0)).alias(ocol)))
-            plan = plan.join(F.broadcast(offsets), rcol)
-            position = F.col(ocol) + local
-        else:
-            position = local
-        plan = plan.withColumn(out, _tile_of_position(position, F.lit(n), k))
-    drop = [c for _, kcol, rcol, ocol in names for c in (kcol, rcol, ocol)]
-    return plan.drop(*drop)
+    that key. Each key must be unique per row (include a tie-break)."""
+    for name, key in keys.items():
+        df = (with_position(df, key, ranges)
+              .withColumn(name, _tile_of_position(F.col("_position"), F.col("_total"), k))
+              .drop("_position", "_total"))
+    return df

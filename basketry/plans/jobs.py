@@ -1,7 +1,7 @@
 """Whole jobs: setup, analysis and chart data, each one call over the stored tables.
 
 The analysis and chart jobs read the stored tables (loading them first from the raw
-folder, which replaces any earlier load), write every result table below a fresh
+folder if that has not been done), write every result table below a fresh
 folder of the shared directory, and return one row per result: its name, the question
 it answers, its row count and where it was written.
 """
@@ -24,9 +24,10 @@ from basketry.sources.tables import ShopTables, read_shop_tables
 
 
 def stored_tables(spark: SparkSession, root: str) -> ShopTables:
-    """Load the raw tables of ``root`` into their stored copy and return it."""
+    """The stored copy of the tables of ``root``, loaded first if there is none yet."""
     store = I.store_dir(spark, root)
-    I.ingest_tables(read_shop_tables(spark, root), store).collect()
+    if not I.is_loaded(spark, store):
+        I.ingest_tables(read_shop_tables(spark, root), store)
     return I.read_stored(spark, store)
 
 

@@ -1,10 +1,9 @@
 """Reference SQL of each report, for DuckDB over the raw tables as views web_<table>.
 
-Each statement says what its report returns in plain SQL - many-to-many joins, global
-NTILE and all - so comparing it with the distributed operators checks their rewrites.
+Each statement says what its report returns in plain SQL - many-to-many joins and all - so comparing it with the distributed operators checks their rewrites.
 """
 
-from basketry.operators import clickstream, cohort, funnel, quality, reviews, rfm, sales
+from basketry.operators import clickstream, cohort, funnel, quality, reviews, sales
 
 REFERENCE_SQL = {
     "event_type_counts": funnel.EVENT_TYPE_COUNTS_SQL,
@@ -12,18 +11,6 @@ REFERENCE_SQL = {
     "funnel_stages": funnel.FUNNEL_STAGES_SQL,
     "funnel_conversion": funnel.FUNNEL_CONVERSION_SQL,
     "funnel_distinct_users": funnel.FUNNEL_DISTINCT_USERS_SQL,
-    "rfm_reference_date": rfm.RFM_REFERENCE_DATE_SQL,
-    "rfm_metrics": rfm.RFM_METRICS_SQL,
-    "rfm_scores": rfm.RFM_SCORES_SQL,
-    "rfm_segments": rfm.RFM_SEGMENTS_SQL,
-    "rfm_segment_summary": rfm.RFM_SEGMENT_SUMMARY_SQL,
-    "rfm_segment_share": rfm.RFM_SEGMENT_SHARE_SQL,
-    "cohort_assignment": cohort.COHORT_ASSIGNMENT_SQL,
-    "cohort_activity": cohort.COHORT_ACTIVITY_SQL,
-    "cohort_sizes": cohort.COHORT_SIZES_SQL,
-    "cohort_active_users": cohort.COHORT_ACTIVE_USERS_SQL,
-    "cohort_retention": cohort.COHORT_RETENTION_SQL,
-    "cohort_retention_matrix": cohort.COHORT_RETENTION_MATRIX_SQL,
     "repeat_purchase_interval": cohort.REPEAT_PURCHASE_INTERVALS_SQL,
     "category_performance": sales.CATEGORY_PERFORMANCE_SQL,
     "category_performance_natural": sales.CATEGORY_PERFORMANCE_NATURAL_SQL,

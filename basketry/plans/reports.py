@@ -254,9 +254,10 @@ def ingest_shop_tables(spark, root):
 
 
 def load_and_check_shop_data(spark, root):
-    """Stores the tables, then reports the nine checks on the stored copy."""
+    """Stores the tables and their row counts (in the store's log of loads), then reports
+    the nine checks on the stored copy."""
     store = I.store_dir(spark, root)
-    I.ingest_tables(read_shop_tables(spark, root), store).collect()
+    I.ingest_tables(read_shop_tables(spark, root), store)
     t = I.read_stored(spark, store)
     return Q.quality_report(t.users, t.orders, t.order_items, t.reviews)
 

@@ -1,16 +1,19 @@
 """Streaming reports, one function per report taking (spark, root).
 
 Each replays the click stream ``web_events.parquet`` found in ``root`` through a
-Structured Streaming query with its own checkpoint below the shared directory, runs it
-until it has caught up, and returns the final result.
+Structured Streaming query, runs it until it has caught up, and returns the final result.
+A report's checkpoint and output lie in a folder that is fixed for the report and its source,
+so a call after a stop goes on where the stopped one was.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import clickstream as K
-from basketry.session import run_dir
+from basketry.session import shared_dir
 from basketry.streaming import clickstream as ST
 
 EVENTS_FILE = "web_events.parquet"
@@ -20,22 +23,33 @@ def _stream(spark: SparkSession, root: str) -> DataFrame:
     return ST.event_stream(spark, root, pattern=EVENTS_FILE)
 
 
+def job_dir(spark: SparkSession, root: str, job: str) -> str:
+    """The folder of a report over the events in ``root``, as long as these are the same files.
+
+    Its name includes the files' sizes and times: a replaced file begins a new stream.
+    """
+    files = (spark.read.format("binaryFile").load(f"{root.rstrip('/')}/{EVENTS_FILE}")
+             .select("path", "length", "modificationTime").orderBy("path").collect())
+    source = repr([(f.path, f.length, f.modificationTime.timestamp()) for f in files])
+    return f"{shared_dir(spark)}/basketry/{job}/{hashlib.sha256(source.encode()).hexdigest()[:24]}"
+
+
 def stream_ingest_events(spark, root):
-    work = run_dir(spark, "stream_ingest_events")
+    work = job_dir(spark, root, "stream_ingest_events")
     ST.run_until_caught_up(ST.append_events(_stream(spark, root), f"{work}/events",
                                             f"{work}/checkpoint"))
     return ST.read_appended(spark, f"{work}/events")
 
 
 def stream_event_type_counts(spark, root):
-    work = run_dir(spark, "stream_event_type_counts")
+    work = job_dir(spark, root, "stream_event_type_counts")
     ST.run_until_caught_up(ST.running_type_counts(_stream(spark, root), f"{work}/counts",
                                                   f"{work}/checkpoint"))
     return ST.read_running_counts(spark, f"{work}/counts")
 
 
 def _deduplicated(spark: SparkSession, root: str, job: str) -> DataFrame:
-    work = run_dir(spark, job)
+    work = job_dir(spark, root, job)
     ST.run_until_caught_up(ST.first_deliveries(_stream(spark, root), f"{work}/first",
                                                f"{work}/checkpoint"))
     return ST.deduplicated_events(spark, f"{work}/first")

@@ -18,6 +18,8 @@ takes the earliest emitted row per id, so those re-emissions collapse again.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,11 +86,18 @@ def read_running_counts(spark: SparkSession, table: str) -> DataFrame:
     return rows.join(latest, "batch").drop("batch", "attempt").dropDuplicates()
 
 
-def use_disk_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on local disk, snapshotted to the checkpoint)
-    rather than in executor memory. Takes effect for queries started afterwards with a
-    new checkpoint; a restarted query keeps the store its checkpoint was made with."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+@contextmanager
+def disk_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB (on local disk, snapshotted to the
+    checkpoint) rather than in executor memory. The session's own setting comes back after.
+    A restarted query keeps the store its checkpoint was made with."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, ROCKSDB_STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def first_deliveries(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
@@ -98,12 +107,12 @@ def first_deliveries(stream: DataFrame, table: str, checkpoint: str) -> Streamin
     The state holds one row per event id ever seen, so it is kept in RocksDB whatever
     the session's default store is.
     """
-    use_disk_state(stream.sparkSession)
     earliest = (stream.groupBy("event_id")
                 .agg(F.min_by(F.struct(*EVENT_COLUMNS), "received_at").alias("e"))
                 .select("e.*"))
-    return (earliest.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint).foreachBatch(_write_batch(table)).start())
+    with disk_state(stream.sparkSession):
+        return (earliest.writeStream.outputMode("update")
+                .option("checkpointLocation", checkpoint).foreachBatch(_write_batch(table)).start())
 
 
 def deduplicated_events(spark: SparkSession, table: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Plan shape: built-in expressions only, no raw many-to-many join, no single-task window
 over customers, filters and columns pushed into the Parquet scans."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from basketry.operators import reviews, rfm, sales
@@ -22,21 +24,28 @@ def test_no_python_udfs(spark, sf001):
 def test_sales_never_join_lines_to_reviews(spark, sf001):
     df = reports.category_performance(spark, sf001)
     logical = df._jdf.queryExecution().optimizedPlan().toString()
-    # Every join in the plan is keyed on one side by an aggregate: one row per product.
     assert logical.count("Join") <= 4
     assert df.collect()
 
 
+def test_product_figures_shuffle_one_row_per_product(spark, sf001):
+    for name in ("top_products", "product_review_stats", "rating_band_sales", "review_impact"):
+        text = plan(getattr(reports, name)(spark, sf001))
+        assert "hashpartitioning(product_id" in text or "Broadcast" in text, name
+        assert not re.search(r"hashpartitioning\(product_id#\d+L?, order_id", text), name
+
+
 def test_status_filter_and_columns_reach_the_scan(spark, sf001):
     text = plan(reports.cohort_retention(spark, sf001))
     assert "PushedFilters: [In(order_status" in text
     assert "ReadSchema: struct<user_id:bigint,order_date:date,order_status:string>" in text
 
 
-def test_multi_range_tiles_avoid_single_partition_window(spark):
+def test_tiles_gather_only_one_row_per_range(spark):
     df = spark.range(0, 500).withColumnRenamed("id", "user_id").withColumn("v", F.col("user_id") % 3)
     tiled = add_ntiles(df, {"t": sort_key((F.col("v"), True, True), (F.col("user_id"), True, True))},
-                       5, rows_per_range=50)
+                       5, ranges=10)
     text = plan(tiled)
-    # Rows are numbered per range, so the window's exchange is keyed by the range.
-    assert "hashpartitioning(_r0" in text
+    # What meets in one task is counted per range before.
+    gathered = [line for line in text.splitlines() if "SinglePartition" in line]
+    assert gathered and "hashpartitioning(_range" in text

@@ -1,6 +1,7 @@
 """Streaming jobs: restart part way through, and compare with the whole-table answer."""
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from basketry.operators import clickstream as K
 from basketry.operators.funnel import event_counts
 from basketry.sources.tables import read_one
+from basketry.plans import streams
 from basketry.streaming import clickstream as ST
 
 
@@ -65,3 +67,21 @@ def test_append_and_running_counts_survive_restart(spark, odd):
     assert stored.count() == events.count()
     assert stored.exceptAll(events).count() == 0
     assert ST.read_running_counts(spark, f"{work}/counts").collect() == event_counts(events).collect()
+
+
+def test_report_resumes_from_its_checkpoint(spark, odd):
+    source = tempfile.mkdtemp(prefix="events-source-")
+    shutil.copy(f"{odd}/web_events.parquet", source)
+    work = streams.job_dir(spark, source, "stream_event_dedup")
+    want = streams.stream_event_dedup(spark, source)
+    assert os.path.isdir(f"{work}/checkpoint")
+    # Forget that the last batch was committed, as if the job had died right after writing it.
+    last = max(int(n) for n in os.listdir(f"{work}/checkpoint/commits") if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{work}/checkpoint/commits/{name}"):
+            os.remove(f"{work}/checkpoint/commits/{name}")
+    rows = sorted(map(str, want.collect()))
+    again = streams.stream_event_dedup(spark, source)
+    assert streams.job_dir(spark, source, "stream_event_dedup") == work
+    assert len(os.listdir(f"{work}/first/batch={last}")) >= 2
+    assert sorted(map(str, again.collect())) == rows
