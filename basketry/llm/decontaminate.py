@@ -70,7 +70,8 @@ class ItemIndex:
         terms = sorted({w for item in words for w in item})
         place = {w: i for i, w in enumerate(terms)}
         self.terms = pa.array(terms, pa.string())
-        often = np.zeros((len(terms), -(-len(words) // ITEMS_PER_BLOCK) * ITEMS_PER_BLOCK), np.float32)
+        blocks = -(-len(words) // ITEMS_PER_BLOCK)
+        often = np.zeros((len(terms), blocks * ITEMS_PER_BLOCK), np.float32)
         for i, item in enumerate(words):
             np.add.at(often[:, i], [place[w] for w in item], 1)
         known = (often > 0).sum(axis=1, keepdims=True)
@@ -85,7 +86,7 @@ class ItemIndex:
             # Items of very few words can't spare any: one shared word makes them a candidate.
             weights[:, i] = weights[:, i] / needed if needed > 0 else often[:, i] > 0
         self.weights = weights.astype(np.float32)
-        self.block_max = self.weights.reshape(len(terms), -1, ITEMS_PER_BLOCK).max(axis=2)
+        self.block_max = self.weights.reshape(len(terms), blocks, ITEMS_PER_BLOCK).max(axis=2)
 
     def candidates(self, words: Words) -> Iterator[tuple[int, int, int, int, float]]:
         """Text, first word, end word, item and score of each passage that reaches a threshold.
