@@ -29,7 +29,7 @@ GROUPS = 384
 SMALL_PART = 3
 PIECES_PER_TASK = 200_000
 # Ids take several times the room of their text while they are put together.
-BATCH_BYTES = 3 << 20
+BATCH_BYTES = 6 << 20
 
 
 def encode_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY,

@@ -21,7 +21,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # How the tokenizer splits a word before merging, as its file states it.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+")
 # A cache is emptied between batches once it holds more words than this.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
 
 
 def default_tokenizer() -> str:
