@@ -50,11 +50,12 @@ def outside_count(col: str, lo, hi):
     return F.count_if((F.col(col) < F.lit(lo)) | (F.col(col) > F.lit(hi))).cast("long")
 
 
-def unmatched_keys(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Distinct non-NULL ``fk`` values of ``child`` found in no ``parent.pk``, with
-    ``rows``: how many child rows carry each."""
-    keys = (child.where(F.col(fk).isNotNull())
-            .groupBy(F.col(fk).alias("_key")).agg(F.count(F.lit(1)).alias("rows")))
+def unmatched_keys(child: DataFrame, fk: str, parent: DataFrame, pk: str,
+                   with_null: bool = False) -> DataFrame:
+    """Distinct ``fk`` values of ``child`` found in no ``parent.pk``, with ``rows``: how many
+    child rows carry each. NULL is among them only when ``with_null``."""
+    known = child if with_null else child.where(F.col(fk).isNotNull())
+    keys = known.groupBy(F.col(fk).alias("_key")).agg(F.count(F.lit(1)).alias("rows"))
     parents = parent.select(F.col(pk).alias("_key"))
     return keys.join(parents, "_key", "left_anti")
 
@@ -63,12 +64,8 @@ def orphan_count(child: DataFrame, fk: str, parent: DataFrame, pk: str,
                  null_is_orphan: bool = True) -> DataFrame:
     """One row, violations: child rows whose ``fk`` matches no parent (NULL included when
     ``null_is_orphan``)."""
-    unmatched = unmatched_keys(child, fk, parent, pk).agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("_u"))
-    if not null_is_orphan:
-        return unmatched.select(F.col("_u").alias("violations"))
-    nulls = child.agg(null_count(fk).alias("_n"))
-    return unmatched.crossJoin(nulls).select((F.col("_u") + F.col("_n")).alias("violations"))
+    return unmatched_keys(child, fk, parent, pk, with_null=null_is_orphan).agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("violations"))
 
 
 def _check(df: DataFrame, name: str) -> DataFrame:

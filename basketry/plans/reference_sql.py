@@ -3,7 +3,8 @@
 Each statement says what its report returns in plain SQL - many-to-many joins and all - so comparing it with the distributed operators checks their rewrites.
 """
 
-from basketry.operators import clickstream, cohort, funnel, quality, reviews, sales
+from basketry.operators import (campaigns, clickstream, cohort, funnel, profit, quality, reviews,
+                                sales)
 
 REFERENCE_SQL = {
     "event_type_counts": funnel.EVENT_TYPE_COUNTS_SQL,
@@ -33,6 +34,10 @@ REFERENCE_SQL = {
     "order_total_mismatch": quality.ORDER_TOTAL_MISMATCH_SQL,
     **{f"dq_{name}": sql for name, sql in quality.DQ_SQL.items()},
     "product_conversion_rates": clickstream.PRODUCT_CONVERSION_RATES_SQL,
+    "bought_together": campaigns.BOUGHT_TOGETHER_SQL,
+    "return_review_words": campaigns.RETURN_REVIEW_WORDS_SQL,
+    "monthly_category_profit": profit.MONTHLY_CATEGORY_PROFIT_SQL,
+    "stream_abandoned_carts": campaigns.ABANDONED_CARTS_SQL,
     "stream_ingest_events": "SELECT * FROM web_events",
     "stream_event_type_counts": funnel.EVENT_TYPE_COUNTS_SQL,
     "stream_event_dedup": clickstream.FIRST_DELIVERY_SQL,

@@ -8,19 +8,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry import schema as S
 from basketry.operators import approx as A
+from basketry.operators import campaigns as CA
 from basketry.operators import clickstream as K
 from basketry.operators import customers as CU
 from basketry.operators import models as M
 from basketry.operators import cohort as C
 from basketry.operators import funnel as FN
+from basketry.operators import profit as PR
 from basketry.operators import quality as Q
 from basketry.operators import reviews as V
 from basketry.operators import rfm as R
 from basketry.operators import sales as P
 from basketry.session import run_dir
 from basketry.sources import ingest as I
-from basketry.sources.tables import read_one, read_shop_tables
+from basketry.sources.tables import read_one, read_shop_tables, read_table
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -101,6 +104,10 @@ def cohort_retention_matrix(spark, root):
     return C.cohort_matrix(C.cohort_retention(_t(spark, root, "orders")))
 
 
+def cohort_revenue_retention(spark, root):
+    return C.cohort_revenue_retention(_t(spark, root, "orders"))
+
+
 def repeat_purchase_interval(spark, root):
     return C.repeat_purchase_intervals(_t(spark, root, "orders"))
 
@@ -138,6 +145,17 @@ def monthly_category_sales(spark, root):
                                     _t(spark, root, "products"))
 
 
+def monthly_category_profit(spark, root):
+    costs = read_table(spark, f"{root.rstrip('/')}/web_product_costs.parquet", S.PRODUCT_COSTS,
+                       "product_costs")
+    return PR.monthly_category_profit(_t(spark, root, "orders"), _t(spark, root, "order_items"),
+                                      _t(spark, root, "products"), costs)
+
+
+def bought_together(spark, root):
+    return CA.bought_together(_t(spark, root, "order_items"))
+
+
 def category_return_rate(spark, root):
     return P.category_return_rate(_t(spark, root, "order_items"), _t(spark, root, "products"),
                                   _t(spark, root, "orders"))
@@ -180,6 +198,10 @@ def return_rate_by_band_natural(spark, root):
                                  weighting="natural")
 
 
+def return_review_words(spark, root):
+    return CA.return_review_words(_t(spark, root, "reviews"), _t(spark, root, "orders"))
+
+
 def review_impact(spark, root):
     return V.review_impact(rating_band_sales(spark, root), return_rate_by_band(spark, root))
 
@@ -290,6 +312,12 @@ def customer_360(spark, root):
                            C.cohort_assignment(orders))
 
 
+def win_back_campaign(spark, root):
+    return CA.win_back_campaign(rfm_segments(spark, root), _t(spark, root, "users"),
+                                _t(spark, root, "orders"), _t(spark, root, "order_items"),
+                                _t(spark, root, "products"))
+
+
 def rfm_kmeans_segments(spark, root):
     return M.rfm_kmeans_segments(R.rfm_metrics(_t(spark, root, "orders")))
 

@@ -13,6 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import clickstream as K
+from basketry.operators.campaigns import abandoned_carts
 from basketry.session import shared_dir
 from basketry.streaming import clickstream as ST
 
@@ -77,3 +78,7 @@ def stream_user_sessions(spark, root):
 
 def stream_rolling_product_views(spark, root):
     return K.rolling_product_views(_deduplicated(spark, root, "stream_rolling_product_views"))
+
+
+def stream_abandoned_carts(spark, root):
+    return abandoned_carts(_deduplicated(spark, root, "stream_abandoned_carts"))

@@ -71,6 +71,14 @@ EVENTS = StructType([
     StructField("received_at", TimestampNTZType()),
 ])
 
+# What products cost the shop over time; not part of the six tables that loads keep.
+PRODUCT_COSTS = StructType([
+    StructField("cost_id", LongType()),
+    StructField("product_id", LongType()),
+    StructField("valid_from", DateType()),
+    StructField("unit_cost", MONEY),
+])
+
 TABLE_NAMES = ("users", "products", "orders", "order_items", "reviews", "events")
 
 RAW_SCHEMAS = {
