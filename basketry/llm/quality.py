@@ -185,4 +185,8 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5,
     model = fit_quality(docs.select("doc_id", "text", *RECORD_COLUMNS), labels, size)
     if model is None:
         return docs
-    return model.score(docs).filter(F.col("quality") >= least).select(*docs.columns)
+    # Scores are stored before they are filtered: Spark would move the filter below them and
+    # compute them several times over. Rows travel whole, so no column of theirs can clash.
+    rows = docs.select(F.struct(*docs.columns).alias("__row"), "doc_id", "text", *RECORD_COLUMNS)
+    scored = stored(model.score(rows).select("__row", "quality"), "scored-documents")
+    return scored.filter(F.col("quality") >= least).select("__row.*")
