@@ -27,6 +27,12 @@ K1, B = 1.2, 0.75
 ITEMS_PER_BLOCK = 8
 ITEMS_PER_INDEX = 256
 PAIRS_AT_ONCE = 200_000
+PUNCTUATION = r"[^\pL\pM\pN\s]+"
+
+
+def bare_words(texts: pa.Array) -> Words:
+    """The words of texts in lower case, split at punctuation and symbols as at white space."""
+    return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), PUNCTUATION, " "))
 
 
 def question_and_answer(text: str) -> tuple[list[str], list[str]]:
@@ -34,8 +40,8 @@ def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     sentences = re.split(r"(?<=[.!?])[\x20\x09-\x0D]+", text.strip())
     first = " ".join(sentences[:-1] or sentences)
     last = sentences[-1] if len(sentences) > 1 else ""
-    return tuple(split_words(pa.array([part])).vocabulary.take(
-        split_words(pa.array([part])).codes).to_pylist() for part in (first, last))
+    parts = [bare_words(pa.array([part])) for part in (first, last)]
+    return tuple(words.vocabulary.take(words.codes).to_pylist() for words in parts)
 
 
 def shingles(words: list[str], size: int = SHINGLE_WORDS) -> set[tuple[str, ...]]:
@@ -136,7 +142,7 @@ class ItemIndex:
 
     def search(self, texts: pa.Array) -> dict[tuple[int, int], tuple[float, float, float]]:
         """Score, question overlap and answer overlap by text and item, for confirmed hits."""
-        words = split_words(texts)
+        words = bare_words(texts)
         hits: dict[tuple[int, int], tuple[float, float, float]] = {}
         if not len(words.codes) or not self.items:
             return hits
@@ -163,7 +169,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_OVERL
     """One row for each document and test item it contains.
 
     Returns ``doc_id``, ``item_id``, ``score`` (BM25 as a part of the item's threshold),
-    ``question_overlap`` and ``answer_overlap``. Null or empty texts and items match nothing;
+    ``question_overlap`` and ``answer_overlap``. Texts and items without a word match nothing;
     repeated rows are reported as often as they occur; other columns are dropped.
     """
     rows = id_and_text(docs, id_col, text_col)
