@@ -17,9 +17,21 @@ LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
+IBAN_START = re.compile(r"\b[A-Z]{2}[0-9]{2}")
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
+# Characters of an account number by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
+IBAN_RESTS = {length: re.compile(rf"(?: ?[A-Z0-9]){{{length - 4}}}\b") for length in IBAN_LENGTHS.values()}
+# Other countries prescribe no length, so there all that follows counts.
+ANY_REST = re.compile(r"(?: ?[A-Z0-9]){11,30}\b")
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "national_id")
 
@@ -89,9 +101,14 @@ def phones(text: str) -> Iterator[tuple[int, int]]:
 
 
 def ibans(text: str) -> Iterator[tuple[int, int]]:
-    for found in IBAN.finditer(text):
-        if passes_mod97(found[0].replace(" ", "")):
-            yield found.span()
+    end = 0
+    for first in IBAN_START.finditer(text):
+        if first.start() < end:
+            continue
+        rest = IBAN_RESTS.get(IBAN_LENGTHS.get(first[0][:2]), ANY_REST).match(text, first.end())
+        if rest and passes_mod97((first[0] + rest[0]).replace(" ", "")):
+            end = rest.end()
+            yield first.start(), end
 
 
 def national_ids(text: str) -> Iterator[tuple[int, int]]:

@@ -21,6 +21,12 @@ def found(text):
     ("é 4111 1111-1111 1111, 4111111111111112", [("card", "4111 1111-1111 1111")]),
     ("call +1 (234) 555-0199) or +12", [("phone", "+1 (234) 555-0199")]),
     ("pay GB82 WEST 1234 5698 7654 32.", [("iban", "GB82 WEST 1234 5698 7654 32")]),
+    ("IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", [("iban", "DE89 3704 0044 0532 0130 00")]),
+    ("DE89370400440532013000 2024", [("iban", "DE89370400440532013000")]),
+    ("GB82 WEST 1234 5698 7654 32 DE89 3704 0044 0532 0130 00 EUR",
+     [("iban", "GB82 WEST 1234 5698 7654 32"), ("iban", "DE89 3704 0044 0532 0130 00")]),
+    ("REF NO12 DE89 3704 0044 0532 0130 00", [("iban", "DE89 3704 0044 0532 0130 00")]),
+    ("DE893704004405320130001 DE88370400440532013000", []),
     ("ssn 123-45-6789", [("national_id", "123-45-6789")]), ("part 123-45-6789", []), ("", []),
 ])
 def test_private_spans(text, want):
