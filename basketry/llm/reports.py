@@ -14,6 +14,7 @@ from basketry.llm.packing import pack_documents
 from basketry.llm.private_data import find_private_data
 from basketry.llm.quality import score_quality
 from basketry.llm.secret_scan import scan_versions
+from basketry.llm.source_divergence import source_divergence
 from basketry.llm.spans import joined_spans, kind_count
 from basketry.llm.storage import read_table
 from basketry.llm.token_counts import encoded_lengths, length_histogram
@@ -78,6 +79,11 @@ def secrets_report(spark: SparkSession, root: str) -> DataFrame:
     return _span_report(found, "path", kinds[:3], kinds)
 
 
+def source_divergence_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return source_divergence(read_table(spark, root, "documents"))
+
+
 def _span_report(found: DataFrame, id_col: str, base: tuple[str, ...],
                  kinds: tuple[str, ...]) -> DataFrame:
     """``doc_id``, a count per base kind, a digest of the base spans, and all spans."""
