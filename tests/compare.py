@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ("web_users", "web_products", "web_orders", "web_order_items", "web_reviews",
-          "web_events", "web_product_costs")
+          "web_events", "web_product_costs", "documents")
 
 
 def duck_rows(root: str, sql: str):
