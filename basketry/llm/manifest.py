@@ -28,11 +28,9 @@ COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 BLOCK_LEVELS = 12
 # Sides of a proof's digests: before or after the path. A node without a neighbour has none.
 BEFORE, AFTER, ALONE = "<", ">", "-"
-# The tree that joins the groups' digests; groups themselves are numbered from 0.
-TOP = -1
 
 NODE_SCHEMA = "tree long, position long, digest string, nodes long"
-PATH_SCHEMA = "tree long, position long, above string"
+PATH_SCHEMA = "tree long, position long, above string, subroot string, root string"
 
 
 def row_digest(values: list[Column]) -> Column:
@@ -92,6 +90,15 @@ def continued(digest: str, above: str) -> str:
     return digest
 
 
+def join_groups(table: pa.Table) -> pa.Table:
+    """The root over all groups' digests, and what stands beside each group's path to it."""
+    rows = table.sort_by("tree")
+    subroots = rows.column("digest").to_pylist()
+    tree = Subtree(subroots, len(subroots), len(subroots))
+    return pa.table({"tree": rows.column("tree"), "position": rows.column("position"), "above": tree.proofs(""),
+                     "subroot": subroots, "root": [tree.top] * len(subroots)})
+
+
 class Blocks:
     """The steps over blocks of 2 to the power ``levels`` neighbouring nodes."""
 
@@ -102,7 +109,7 @@ class Blocks:
         rows = table.sort_by("position")
         return Subtree(rows.column("digest").to_pylist(), rows.column("nodes")[0].as_py(), self.levels), rows
 
-    def next_level(self, table: pa.Table) -> pa.Table:
+    def next_layer(self, table: pa.Table) -> pa.Table:
         tree, rows = self.subtree(table)
         return pa.table({"tree": [rows.column("tree")[0].as_py()],
                          "position": [rows.column("position")[0].as_py() >> self.levels], "digest": [tree.top],
@@ -111,7 +118,9 @@ class Blocks:
     def paths(self, nodes: pa.Table, above: pa.Table) -> pa.Table:
         tree, rows = self.subtree(nodes)
         return pa.table({"tree": rows.column("tree"), "position": rows.column("position"),
-                         "above": tree.proofs(above.column("above")[0].as_py())})
+                         "above": tree.proofs(above.column("above")[0].as_py()),
+                         "subroot": pa.repeat(above.column("subroot")[0], len(rows)),
+                         "root": pa.repeat(above.column("root")[0], len(rows))})
 
     def prove(self, leaves: pa.Table, above: pa.Table) -> pa.Table:
         tree, rows = self.subtree(leaves)
@@ -126,22 +135,6 @@ class Blocks:
     def grouped(self, nodes: DataFrame) -> GroupedData:
         return nodes.groupBy("tree", F.shiftright("position", self.levels).alias("block"))
 
-    def up(self, leaves: DataFrame) -> list[DataFrame]:
-        """The nodes at the foot of each layer of blocks, from ``leaves`` to one node a tree."""
-        layers, step = [leaves], self.next_level
-        while not layers[-1].filter("nodes > 1").isEmpty():
-            layers.append(stored(self.grouped(layers[-1].select("tree", "position", "digest", "nodes"))
-                                 .applyInArrow(lambda table: step(table), NODE_SCHEMA), "tree-layer"))
-        return layers
-
-    def down(self, layers: list[DataFrame], above: DataFrame) -> DataFrame:
-        """What stands beside the path of every node of the first layer, given that of the last."""
-        step = self.paths
-        for nodes in reversed(layers[:-1]):
-            above = stored(self.beneath(nodes, above).applyInArrow(
-                lambda nodes, above: step(nodes, above), PATH_SCHEMA), "tree-paths")
-        return above
-
     def beneath(self, nodes: DataFrame, above: DataFrame) -> PandasCogroupedOps:
         """Each block's nodes beside the row of ``above`` for the block itself."""
         return self.grouped(nodes).cogroup(above.groupBy("tree", F.col("position").alias("block")))
@@ -171,7 +164,7 @@ def manifest(docs: DataFrame, id_col: str = "doc_id", group_col: str = "lang",
         row_digest([docs[c] for c in columns]).alias("digest"),
         F.when(changed, row_digest([docs[received.get(c, c)] for c in columns])).alias("received")), "leaves")
 
-    # One row per group, so numbering the groups in one task is safe.
+    # One row per group, so one task can number the groups and join their digests.
     by_name = Window.orderBy("group")
     groups = (rows.groupBy("group").agg(F.count(F.lit(1)).alias("nodes"))
               .select("group", "nodes", (F.row_number().over(by_name) - 1).cast("long").alias("tree"),
@@ -183,17 +176,17 @@ def manifest(docs: DataFrame, id_col: str = "doc_id", group_col: str = "lang",
                             "nodes", "doc_id", "received"), "tree-leaves")
 
     blocks = Blocks(block_levels)
-    layers = blocks.up(leaves)
-    subroots = layers[-1].select("tree", F.col("digest").alias("subroot"))
-    top = blocks.up(subroots.crossJoin(F.broadcast(groups.agg(F.count(F.lit(1)).alias("nodes"))))
-                    .select(F.lit(TOP).cast("long").alias("tree"), F.col("tree").alias("position"),
-                            F.col("subroot").alias("digest"), "nodes"))
-    root = top[-1].select(F.col("digest").alias("root"))
-    # Groups are the leaves of the top tree, and their own trees' last nodes.
-    above = blocks.down(top, top[-1].select("tree", "position", F.lit("").alias("above"))).select(
-        F.col("position").alias("tree"), F.lit(0).cast("long").alias("position"), "above")
-    above = blocks.down(layers[1:], above).join(subroots, "tree").crossJoin(F.broadcast(root))
-    prove = blocks.prove
+    up, down, prove = blocks.next_layer, blocks.paths, blocks.prove
+    # From the leaves to one node a group, each layer 2 to the power of block_levels times smaller.
+    layers, most = [leaves], groups.agg(F.max("nodes")).first()[0] or 0
+    while most > 1:
+        layers.append(stored(blocks.grouped(layers[-1].select("tree", "position", "digest", "nodes"))
+                             .applyInArrow(lambda nodes: up(nodes), NODE_SCHEMA), "tree-layer"))
+        most = -(-most >> block_levels)
+    # And back again with what stands beside each block's path.
+    above = layers[-1].select("tree", "position", "digest").groupBy().applyInArrow(join_groups, PATH_SCHEMA)
+    for nodes in reversed(layers[1:-1]):
+        above = blocks.beneath(nodes, above).applyInArrow(lambda nodes, above: down(nodes, above), PATH_SCHEMA)
     proved = blocks.beneath(leaves, above).applyInArrow(
         lambda leaves, above: prove(leaves, above),
         f"doc_id {dict(rows.dtypes)['doc_id']}, leaf string, subroot string, root string, proof string, "
