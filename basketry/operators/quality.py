@@ -1,20 +1,21 @@
 """Data quality: the nine published checks, a full key audit, and row quarantine.
 
 Checks report and never repair. Four reusable rules cover them all - not-null, unique,
-foreign key and value range - and the checks of one table share one aggregate, so each
-table is scanned once for its counts. Foreign keys are checked by reducing the child to
-its distinct key values with counts (a map-side combine, so a hot key costs one row)
-and anti-joining those with the parent keys.
+foreign key and value range. Reports over several checks scan each table once: every row
+gives its keys as (kind of key, value, column) marks, which are counted per value over all
+tables at once. A value's counts then show whether it repeats and whether it has a parent.
+Counting starts before rows are moved, so a hot key costs one row a task.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry import schema as S
+from basketry.operators.skew import hot_keys, spread_join
 
 CHECK_NAMES = {
     "null_order_user": "NULL user_id in orders",
@@ -114,34 +115,94 @@ def dq_rating_range(reviews):
                   "rating_range")
 
 
-def quality_report(users: DataFrame, orders: DataFrame, order_items: DataFrame,
-                   reviews: DataFrame) -> DataFrame:
-    """All nine checks: check_name, violations, status ('OK' or 'WARN: <n>').
+# Counting keys over all tables -------------------------------------------------------
+
+class KeyCounts:
+    """Rows per value of several columns that hold the same kinds of key.
 
-    Each table's counts come from one aggregate; the three orphan checks add one
-    anti-join each.
+    ``columns`` names each kind's columns as (table, column), the one with the parents first.
+    ``rules`` names conditions on a table's rows that are counted on the way.
     """
-    o = orders.agg(null_count("user_id").alias("null_order_user"),
-                   surplus_count("order_id").alias("duplicate_orders"))
-    it = order_items.agg(null_count("product_id").alias("null_item_product"),
-                         below_count("item_total", 0).alias("negative_item_total"))
-    u = users.agg(surplus_count("user_id").alias("duplicate_users"))
-    r = reviews.agg(outside_count("rating", 1, 5).alias("rating_range"))
-    orphans = {
-        "orphan_orders": orphan_count(orders, "user_id", users, "user_id"),
-        "orphan_items": orphan_count(order_items, "order_id", orders, "order_id"),
-        "orphan_reviews": orphan_count(reviews, "order_id", orders, "order_id"),
+
+    def __init__(self, tables: dict[str, DataFrame], columns: dict[str, list[tuple[str, str]]],
+                 rules: dict[str, tuple[str, Column]] | None = None):
+        self.columns = columns
+        kinds = {tables[t].schema[c].dataType.simpleString() for own in columns.values() for t, c in own}
+        kind_of_value = kinds.pop() if len(kinds) == 1 else "string"
+        places = {place: (kind, i) for kind, own in columns.items() for i, place in enumerate(own)}
+        self.kinds = {kind: i for i, kind in enumerate([*columns, *(rules or {})])}
+
+        def mark(kind: str, place: int, value: Column) -> Column:
+            return F.struct(F.lit(self.kinds[kind]).alias("kind"), F.lit(place).alias("place"),
+                            value.cast(kind_of_value).alias("value"))
+
+        marked = []
+        for table, df in tables.items():
+            own = [mark(*place, F.col(c)) for (t, c), place in places.items() if t == table]
+            own += [F.when(broken, mark(name, 0, F.lit(None)))
+                    for name, (t, broken) in (rules or {}).items() if t == table]
+            marked.append(df.select(F.explode(F.array(*own)).alias("m")).where("m is not null").select("m.*"))
+        places_used = range(max(map(len, columns.values())))
+        counts = reduce(DataFrame.unionByName, marked).groupBy("kind", "value").agg(
+            *[F.count_if(F.col("place") == i).alias(f"n{i}") for i in places_used])
+        missing, no_parent = F.col("value").isNull(), F.col("value").isNotNull() & (F.col("n0") == 0)
+        per_kind = counts.groupBy("kind").agg(
+            F.count_if(~missing & (F.col("n0") > 0)).alias("values"),
+            *[F.sum(f"n{i}").alias(f"rows{i}") for i in places_used],
+            *[F.sum(F.when(missing, F.col(f"n{i}"))).alias(f"nulls{i}") for i in places_used],
+            *[F.sum(F.when(no_parent, F.col(f"n{i}"))).alias(f"orphans{i}") for i in places_used])
+        # A handful of rows, one for each kind, becomes a single one.
+        self.figures = per_kind.agg(F.map_from_entries(F.collect_list(
+            F.struct("kind", F.struct(*per_kind.columns[1:])))).alias("figures"))
+
+    def _figure(self, kind: str, name: str) -> Column:
+        return F.coalesce(F.try_element_at("figures", F.lit(self.kinds[kind]))[name], F.lit(0)).cast("long")
+
+    def nulls(self, kind: str, place: int) -> Column:
+        return self._figure(kind, f"nulls{place}")
+
+    def surplus(self, kind: str) -> Column:
+        """Parent rows beyond one per value; every row without a value counts."""
+        return self._figure(kind, "rows0") - self._figure(kind, "values")
+
+    def orphans(self, kind: str, place: int, with_null: bool) -> Column:
+        """Rows whose value no parent has."""
+        unmatched = self._figure(kind, f"orphans{place}")
+        return unmatched + self.nulls(kind, place) if with_null else unmatched
+
+    def broken(self, rule: str) -> Column:
+        return self._figure(rule, "rows0")
+
+    def report(self, rows: list[tuple[dict[str, str], Column]]) -> DataFrame:
+        """One row for each entry: its labels, and its figure as ``violations``."""
+        return self.figures.select(F.inline(F.array(*[
+            F.struct(*[F.lit(v).alias(k) for k, v in labels.items()], figure.alias("violations"))
+            for labels, figure in rows])))
+
+
+def quality_report(users: DataFrame, orders: DataFrame, order_items: DataFrame,
+                   reviews: DataFrame) -> DataFrame:
+    """All nine checks: check_name, violations, status ('OK' or 'WARN: <n>')."""
+    counts = KeyCounts(
+        {"users": users, "orders": orders, "order_items": order_items, "reviews": reviews},
+        {"user": [("users", "user_id"), ("orders", "user_id")],
+         "order": [("orders", "order_id"), ("order_items", "order_id"), ("reviews", "order_id")]},
+        {"null_item_product": ("order_items", F.col("product_id").isNull()),
+         "negative_item_total": ("order_items", F.col("item_total") < 0),
+         "rating_range": ("reviews", (F.col("rating") < 1) | (F.col("rating") > 5))})
+    figures = {
+        "null_order_user": counts.nulls("user", 1),
+        "null_item_product": counts.broken("null_item_product"),
+        "duplicate_orders": counts.surplus("order"),
+        "duplicate_users": counts.surplus("user"),
+        "orphan_orders": counts.orphans("user", 1, with_null=True),
+        "orphan_items": counts.orphans("order", 1, with_null=True),
+        "orphan_reviews": counts.orphans("order", 2, with_null=True),
+        "negative_item_total": counts.broken("negative_item_total"),
+        "rating_range": counts.broken("rating_range"),
     }
-    wide = reduce(lambda a, b: a.crossJoin(b),
-                  [o, it, u, r] + [df.withColumnRenamed("violations", k)
-                                  for k, df in orphans.items()])
-    stacked = wide.select(F.explode(F.array(*[
-        F.struct(F.lit(pos).alias("pos"), F.lit(CHECK_NAMES[k]).alias("check_name"),
-                 F.col(k).cast("long").alias("violations"))
-        for pos, k in enumerate(REPORT_ORDER)])).alias("c")).select("c.*")
-    return (stacked.select("check_name", "violations", status(F.col("violations")).alias("status"),
-                           "pos")
-            .orderBy("pos").drop("pos"))
+    report = counts.report([({"check_name": CHECK_NAMES[name]}, figures[name]) for name in REPORT_ORDER])
+    return report.withColumn("status", status(F.col("violations")))
 
 
 def status(violations):
@@ -156,25 +217,18 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """table_name, column_name, rule, violations for every declared key: 'not_null' and
     'unique' for the six primary keys, 'not_null' and 'orphan' (non-NULL values with no
     parent) for the nine foreign keys - 30 rows, zeros included."""
-    parts = []
-    fks_by_table: dict[str, list[str]] = {}
-    for child, col, _, _ in S.FOREIGN_KEYS:
-        fks_by_table.setdefault(child, []).append(col)
-    for table in S.TABLE_NAMES:
-        pk = S.PRIMARY_KEYS[table]
-        df = tables[table]
-        aggs = [null_count(pk).alias(f"{pk}|not_null"), surplus_count(pk).alias(f"{pk}|unique")]
-        aggs += [null_count(c).alias(f"{c}|not_null") for c in fks_by_table.get(table, [])]
-        counts = df.agg(*aggs)
-        parts.append(counts.select(F.explode(F.array(*[
-            F.struct(F.lit(table).alias("table_name"), F.lit(a.split("|")[0]).alias("column_name"),
-                     F.lit(a.split("|")[1]).alias("rule"), F.col(f"`{a}`").alias("violations"))
-            for a in counts.columns])).alias("c")).select("c.*"))
-    for child, col, parent, pk in S.FOREIGN_KEYS:
-        parts.append(orphan_count(tables[child], col, tables[parent], pk, null_is_orphan=False)
-                     .select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
-                             F.lit("orphan").alias("rule"), "violations"))
-    return reduce(DataFrame.unionByName, parts)
+    kinds = {table: [(table, key)] for table, key in S.PRIMARY_KEYS.items()}
+    for child, column, parent, _ in S.FOREIGN_KEYS:
+        kinds[parent].append((child, column))
+    counts = KeyCounts(tables, kinds)
+    rows = []
+    for kind, places in kinds.items():
+        for i, (table, column) in enumerate(places):
+            for rule, figure in (("not_null", counts.nulls(kind, i)),
+                                 ("orphan", counts.orphans(kind, i, with_null=False)) if i else
+                                 ("unique", counts.surplus(kind))):
+                rows.append(({"table_name": table, "column_name": column, "rule": rule}, figure))
+    return counts.report(rows)
 
 
 # Quarantine -------------------------------------------------------------------------
@@ -190,14 +244,15 @@ def flag_rows(tables: dict[str, DataFrame], table: str) -> DataFrame:
     """The rows of ``table`` with ``_rules``: the names of the rules each row breaks.
 
     Repeated keys and unmatched foreign keys are found as small key sets (one row per
-    offending value) and joined back, so each row is judged without a self-join.
+    offending value) and joined back, so each row is judged without a self-join. Rows of a
+    hot key, and those without one, are spread over several tasks.
     """
     df = tables[table]
     pk = S.PRIMARY_KEYS[table]
     repeated = (df.where(F.col(pk).isNotNull()).groupBy(pk)
                 .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
                 .select(pk, F.lit(True).alias("_dup")))
-    flagged = df.join(repeated, pk, "left")
+    flagged = spread_join(df, repeated, pk, "left", hot_keys(df, pk))
     rules = [F.when(F.col(pk).isNull(), F.lit("null_key")),
              F.when(F.col("_dup"), F.lit("duplicate_key"))]
     helper = ["_dup"]
@@ -207,7 +262,7 @@ def flag_rows(tables: dict[str, DataFrame], table: str) -> DataFrame:
         flag = f"_orphan{i}"
         bad = (unmatched_keys(df, col, tables[parent], ppk)
                .select(F.col("_key").alias(col), F.lit(True).alias(flag)))
-        flagged = flagged.join(bad, col, "left")
+        flagged = spread_join(flagged, bad, col, "left", hot_keys(df, col))
         rules.append(F.when(F.col(col).isNull() | F.col(flag), F.lit(f"orphan:{col}")))
         helper.append(flag)
     for name, cond in VALUE_RULES.get(table, ()):

@@ -34,7 +34,7 @@ def stored_tables(spark: SparkSession, root: str) -> ShopTables:
 def analysis_results(t: ShopTables) -> dict[str, tuple[str, Callable[[], DataFrame]]]:
     """The five business questions, answered by seven reports."""
     def segments():
-        return R.rfm_segments(R.rfm_scores(R.rfm_metrics(t.orders)))
+        return R.customer_segments(t.orders)
 
     return {
         "funnel_conversion": ("Where do shoppers drop out of the funnel?",
@@ -64,7 +64,7 @@ def chart_results(t: ShopTables) -> dict[str, tuple[str, Callable[[], DataFrame]
     return {
         "funnel_conversion": ("Funnel bar chart", lambda: FN.funnel_conversion(t.events, t.orders)),
         "rfm_segment_share": ("Segment pie and bar chart", lambda: R.rfm_segment_share(
-            R.rfm_segments(R.rfm_scores(R.rfm_metrics(t.orders))))),
+            R.customer_segments(t.orders))),
         "category_revenue_share": ("Category revenue and share chart",
                                    lambda: P.category_revenue_share(performance())),
         "cohort_retention_matrix": ("Retention heatmap",

@@ -71,11 +71,11 @@ def rfm_segments(spark, root):
 
 
 def rfm_segment_summary(spark, root):
-    return R.rfm_summary(rfm_segments(spark, root))
+    return R.rfm_summary(R.customer_segments(_t(spark, root, "orders")))
 
 
 def rfm_segment_share(spark, root):
-    return R.rfm_segment_share(rfm_segments(spark, root))
+    return R.rfm_segment_share(R.customer_segments(_t(spark, root, "orders")))
 
 
 # Cohorts ----------------------------------------------------------------------------
@@ -308,14 +308,13 @@ def customer_360(spark, root):
     orders = _t(spark, root, "orders")
     return CU.customer_360(_t(spark, root, "users"), orders, _t(spark, root, "reviews"),
                            _t(spark, root, "events"),
-                           R.rfm_segments(R.rfm_scores(R.rfm_metrics(orders))),
-                           C.cohort_assignment(orders))
+                           R.customer_segments(orders), C.cohort_assignment(orders))
 
 
 def win_back_campaign(spark, root):
-    return CA.win_back_campaign(rfm_segments(spark, root), _t(spark, root, "users"),
-                                _t(spark, root, "orders"), _t(spark, root, "order_items"),
-                                _t(spark, root, "products"))
+    orders = _t(spark, root, "orders")
+    return CA.win_back_campaign(R.customer_segments(orders), _t(spark, root, "users"), orders,
+                                _t(spark, root, "order_items"), _t(spark, root, "products"))
 
 
 def rfm_kmeans_segments(spark, root):

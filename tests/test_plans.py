@@ -5,8 +5,9 @@ import re
 
 from pyspark.sql import functions as F
 
-from basketry.operators import reviews, rfm, sales
-from basketry.operators.tiles import add_ntiles, sort_key
+from basketry.operators import cohort
+from basketry.operators.skew import spread_join
+from basketry.operators.tiles import add_ntiles, sort_key, with_position
 from basketry.plans import reports
 
 
@@ -41,11 +42,41 @@ def test_status_filter_and_columns_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<user_id:bigint,order_date:date,order_status:string>" in text
 
 
-def test_tiles_gather_only_one_row_per_range(spark):
-    df = spark.range(0, 500).withColumnRenamed("id", "user_id").withColumn("v", F.col("user_id") % 3)
-    tiled = add_ntiles(df, {"t": sort_key((F.col("v"), True, True), (F.col("user_id"), True, True))},
-                       5, ranges=10)
-    text = plan(tiled)
+def test_positions_gather_only_one_row_per_range(spark):
+    df = spark.range(0, 500).withColumnRenamed("id", "user_id")
+    text = plan(with_position(df, F.struct("user_id"), ranges=10))
     # What meets in one task is counted per range before.
     gathered = [line for line in text.splitlines() if "SinglePartition" in line]
     assert gathered and "hashpartitioning(_range" in text
+
+
+def test_tiles_compare_rows_with_tile_ends(spark):
+    df = spark.range(0, 500).withColumnRenamed("id", "user_id").withColumn("v", F.col("user_id") % 3)
+    text = plan(add_ntiles(df, {"t": sort_key((F.col("v"), True, True), (F.col("user_id"), True, True))}, 5))
+    assert "Exchange" not in text and "Sort" not in text and "Join" not in text
+
+
+def test_audits_scan_each_table_once(spark, sf001):
+    for name, tables in (("constraint_audit", 6), ("data_quality_report", 4)):
+        assert plan(getattr(reports, name)(spark, sf001)).count("FileScan parquet") == tables, name
+
+
+def test_hot_keys_spread_over_tasks(spark):
+    # One customer, and orders of no known customer, hold most of 40,000 orders.
+    orders = spark.range(0, 40_000).select(
+        F.col("id").alias("order_id"), F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("user_id"),
+        F.lit("completed").alias("order_status"), F.to_date(F.lit("2024-03-01")).alias("order_date"))
+    with_nulls = orders.withColumn("user_id", F.when(F.col("order_id") % 3 > 0, F.col("user_id")))
+    known = orders.select("user_id").distinct().withColumn("known", F.lit(True))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        for joined in (cohort.cohort_activity(orders), spread_join(with_nulls, known, "user_id", "left")):
+            assert joined.count() == 40_000
+            sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+            assert max(sizes) < 10_000, sizes
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
