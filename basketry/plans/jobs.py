@@ -1,7 +1,7 @@
 """Whole jobs: setup, analysis and chart data, each one call over the stored tables.
 
 The analysis and chart jobs read the stored tables (loading them first from the raw
-folder if that has not been done), write every result table below a fresh
+folder if that has not been done or files have changed since), write every result table below a fresh
 folder of the shared directory, and return one row per result: its name, the question
 it answers, its row count and where it was written.
 """
@@ -20,14 +20,18 @@ from basketry.operators import rfm as R
 from basketry.operators import sales as P
 from basketry.session import run_dir
 from basketry.sources import ingest as I
-from basketry.sources.tables import ShopTables, read_shop_tables
+from basketry.sources.tables import ShopTables, read_shop_tables, table_paths
+from basketry.sources.versions import compare_source
 
 
 def stored_tables(spark: SparkSession, root: str) -> ShopTables:
-    """The stored copy of the tables of ``root``, loaded first if there is none yet."""
+    """The stored copy of the tables of ``root``, loaded first unless the last load has them all
+    as they are now."""
     store = I.store_dir(spark, root)
-    if not I.is_loaded(spark, store):
+    source = compare_source(spark, f"{store}/files", *table_paths(root))
+    if source.added or not I.is_loaded(spark, store):
         I.ingest_tables(read_shop_tables(spark, root), store)
+        source.note()
     return I.read_stored(spark, store)
 
 

@@ -1,9 +1,10 @@
 """Streaming reports, one function per report taking (spark, root).
 
-Each replays the click stream ``web_events.parquet`` found in ``root`` through a
-Structured Streaming query, runs it until it has caught up, and returns the final result.
-A report's checkpoint and output lie in a folder that is fixed for the report and its source,
-so a call after a stop goes on where the stopped one was.
+Each replays the click stream ``web_events.parquet`` found in ``root``, a file or a folder of
+them, through a Structured Streaming query, runs it until it has caught up, and returns the
+final result. A report's checkpoint and output lie in a folder that is fixed for the report and
+its source, so a call after a stop goes on where the stopped one was, and one after new files
+have arrived reads only these.
 """
 
 from __future__ import annotations
@@ -11,28 +12,36 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.operators import clickstream as K
 from basketry.operators.campaigns import abandoned_carts
 from basketry.session import shared_dir
+from basketry.sources.versions import compare_source, files_of
 from basketry.streaming import clickstream as ST
 
 EVENTS_FILE = "web_events.parquet"
 
 
 def _stream(spark: SparkSession, root: str) -> DataFrame:
+    table = f"{root.rstrip('/')}/{EVENTS_FILE}"
+    # Spark streams from folders. A single file is found by its name in the folder around it.
+    if files_of(spark, table).where(F.col("path").endswith(f"/{EVENTS_FILE}")).isEmpty():
+        return ST.event_stream(spark, table)
     return ST.event_stream(spark, root, pattern=EVENTS_FILE)
 
 
 def job_dir(spark: SparkSession, root: str, job: str) -> str:
-    """The folder of a report over the events in ``root``, as long as these are the same files.
+    """The folder of a report over the events in ``root``.
 
-    Its name includes the files' sizes and times: a replaced file begins a new stream.
+    It stays the same while files are only added. A stream can't take back what it has read, so
+    it begins anew in another folder once a file that it has read is changed or gone.
     """
-    files = (spark.read.format("binaryFile").load(f"{root.rstrip('/')}/{EVENTS_FILE}")
-             .select("path", "length", "modificationTime").orderBy("path").collect())
-    source = repr([(f.path, f.length, f.modificationTime.timestamp()) for f in files])
-    return f"{shared_dir(spark)}/basketry/{job}/{hashlib.sha256(source.encode()).hexdigest()[:24]}"
+    table = f"{root.rstrip('/')}/{EVENTS_FILE}"
+    base = f"{shared_dir(spark)}/basketry/{job}/{hashlib.sha256(table.encode()).hexdigest()[:24]}"
+    source = compare_source(spark, f"{base}/files", table)
+    source.note()
+    return f"{base}/run{source.version}"
 
 
 def stream_ingest_events(spark, root):

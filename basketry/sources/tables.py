@@ -66,6 +66,11 @@ def read_shop_tables(spark: SparkSession, root: str, prefix: str = "web_",
     })
 
 
+def table_paths(root: str, prefix: str = "web_") -> list[str]:
+    """Where the six raw tables lie."""
+    return [f"{root.rstrip('/')}/{prefix}{name}.parquet" for name in S.TABLE_NAMES]
+
+
 def read_one(spark: SparkSession, root: str, table: str, prefix: str = "web_") -> DataFrame:
     """Scan a single raw shop table."""
     return read_table(spark, f"{root.rstrip('/')}/{prefix}{table}.parquet",

@@ -85,3 +85,34 @@ def test_report_resumes_from_its_checkpoint(spark, odd):
     assert streams.job_dir(spark, source, "stream_event_dedup") == work
     assert len(os.listdir(f"{work}/first/batch={last}")) >= 2
     assert sorted(map(str, again.collect())) == rows
+
+
+REPORTS = ("stream_ingest_events", "stream_event_type_counts", "stream_event_dedup", "stream_daily_active_users",
+           "stream_hourly_event_counts", "stream_daily_product_views", "stream_user_sessions",
+           "stream_rolling_product_views", "stream_abandoned_carts")
+
+
+def test_folders_give_the_same_reports_as_files(spark, odd):
+    source = tempfile.mkdtemp(prefix="events-source-")
+    read_one(spark, odd, "events").repartition(3).write.parquet(f"{source}/web_events.parquet")
+    for name in REPORTS:
+        report = getattr(streams, name)
+        rows = sorted(map(str, report(spark, source).collect()))
+        assert rows and rows == sorted(map(str, report(spark, odd).collect())), name
+
+
+def test_later_files_continue_and_changed_files_restart(spark, odd):
+    source = tempfile.mkdtemp(prefix="events-source-")
+    table, events = f"{source}/web_events.parquet", read_one(spark, odd, "events")
+    events.where("event_id % 2 = 0").coalesce(1).write.parquet(table)
+    first = streams.job_dir(spark, source, "stream_event_dedup")
+    assert streams.stream_event_dedup(spark, source).count() == events.where("event_id % 2 = 0").select(
+        "event_id").distinct().count()
+    read = set(os.listdir(f"{first}/first"))
+    events.where("event_id % 2 = 1").coalesce(1).write.mode("append").parquet(table)
+    assert streams.stream_event_dedup(spark, source).count() == events.select("event_id").distinct().count()
+    assert streams.job_dir(spark, source, "stream_event_dedup") == first
+    assert read < set(os.listdir(f"{first}/first"))
+    changed = next(os.path.join(table, f) for f in sorted(os.listdir(table)) if f.endswith(".parquet"))
+    os.utime(changed, (1, 1))
+    assert streams.job_dir(spark, source, "stream_event_dedup") != first
