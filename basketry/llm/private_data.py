@@ -82,7 +82,8 @@ def addresses(text: str) -> Iterator[tuple[int, int]]:
         for i in range(0, len(parts) - 3, 4):
             four = parts[i:i + 4]
             end = at + sum(map(len, four)) + 3
-            if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in four):
+            numbers = [p.lstrip("0") or "0" for p in four]
+            if all(len(n) <= 3 and int(n) <= 255 for n in numbers):
                 yield at, end
             at = end + 1
 
