@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from basketry.llm.spans import joined_spans, kind_count
 from basketry.llm.storage import read_table
 from basketry.llm.token_counts import encoded_lengths, length_histogram
 from basketry.llm.url_filter import filter_urls
-from basketry.session import run_dir
+from basketry.session import shared_dir
 
 
 def exact_copies_report(spark: SparkSession, root: str) -> DataFrame:
@@ -72,10 +74,14 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def secrets_report(spark: SparkSession, root: str) -> DataFrame:
-    """Counts and places of secrets in every document, from a ledger begun with this call."""
+    """Counts and places of secrets in every document.
+
+    The folder of documents has a ledger of its own, so a later call scans only new texts.
+    """
     kinds = tuple(rule.kind for rule in secret_scan.RULES)
-    found = scan_versions(read_table(spark, root, "documents"), run_dir(spark, "llm/secret-ledger"),
-                          path_col="doc_id")
+    source = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:24]
+    found = scan_versions(read_table(spark, root, "documents"),
+                          f"{shared_dir(spark)}/basketry/llm/secret-ledger/{source}", path_col="doc_id")
     return _span_report(found, "path", kinds[:3], kinds)
 
 

@@ -11,9 +11,12 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.llm.storage import stored
+from basketry.operators.skew import spread_join
+
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -43,38 +46,36 @@ def rules_version(rules: tuple[Rule, ...]) -> str:
     return hashlib.sha256(repr(rules).encode()).hexdigest()[:16]
 
 
-def rule_spans(text: Column, rule: Rule) -> Column:
-    """Spans of one rule in code points, from the lengths of matches and of the text between."""
+def rule_matches(text: Column, rule: Rule) -> Column:
+    """For each match of a rule: its length, that of the text since the match before, and whether
+    it is long enough to count."""
     pattern = F.lit(rule.pattern)
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     parts = F.arrays_zip(
         F.split(text, rule.pattern, -1).alias("gap"), matches.alias("match"),
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
-    placed = F.aggregate(
-        F.slice(parts, F.lit(1), F.size(matches)),
-        F.struct(F.lit(0).alias("at"), F.lit(None).cast(SPANS).alias("spans")),
-        lambda done, part: F.struct(
-            (done["at"] + F.length(part["gap"]) + F.length(part["match"])).alias("at"),
-            F.when(F.length(part["value"]) >= rule.least, F.concat(
-                F.coalesce(done["spans"], F.array().cast(SPANS)),
-                F.array(F.struct(
-                    F.lit(rule.kind).alias("kind"),
-                    (done["at"] + F.length(part["gap"])).alias("start"),
-                    (done["at"] + F.length(part["gap"]) + F.length(part["match"]))
-                    .alias("end"))))).otherwise(done["spans"]).alias("spans")))
-    return F.coalesce(placed["spans"], F.array().cast(SPANS))
+    return F.transform(F.slice(parts, F.lit(1), F.size(matches)), lambda part: F.struct(
+        F.lit(rule.kind).alias("kind"), F.length(part["gap"]).alias("gap"), F.length(part["match"]).alias("size"),
+        (F.length(part["value"]) >= rule.least).alias("counts")))
 
 
 def scan_blobs(blobs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``blob`` and its ``spans`` for each row of ``blobs`` (``blob``, ``text``).
+    """``blob`` and its ``spans``, by kind and start, for each row of ``blobs`` (``blob``, ``text``).
 
-    Spans are worked out only for texts in which a rule matches at all.
+    Matches are looked for only in texts that some rule matches at all. Where a match lies
+    follows from the lengths of all that stands before it, summed over one row per match, so the
+    time grows in line with the matches of a text.
     """
-    hit = F.lit(False)
+    text, hit = F.col("text"), F.lit(False)
     for rule in rules:
-        hit = hit | F.col("text").rlike(rule.pattern)
-    found = F.concat(*[rule_spans(F.col("text"), rule) for rule in rules])
-    return blobs.select("blob", F.when(hit, found).otherwise(F.array().cast(SPANS)).alias("spans"))
+        hit = hit | text.rlike(rule.pattern)
+    matches = F.when(hit, F.concat(*[rule_matches(text, rule) for rule in rules]))
+    one_each = blobs.select("blob", F.posexplode_outer(matches).alias("place", "match")).repartition("blob")
+    before = Window.partitionBy("blob", "match.kind").orderBy("place")
+    placed = one_each.withColumn("end", F.sum(F.col("match.gap") + F.col("match.size")).over(before).cast("int"))
+    span = F.struct(F.col("match.kind").alias("kind"), (F.col("end") - F.col("match.size")).alias("start"), "end")
+    # Lists leave out nulls, so a text without secrets keeps an empty one.
+    return placed.groupBy("blob").agg(F.sort_array(F.collect_list(F.when(F.col("match.counts"), span))).alias("spans"))
 
 
 def scan_versions(versions: DataFrame, ledger: str, path_col: str = "path",
@@ -86,19 +87,26 @@ def scan_versions(versions: DataFrame, ledger: str, path_col: str = "path",
     and answers for all rows from there. A call that dies leaves the ledger as it was.
 
     A null text is an empty one; rows without findings have an empty list. Repeated rows
-    each get their findings. Columns other than the two named are dropped.
+    each get their findings, and those of a text with very many paths are spread over several
+    tasks. Columns other than the two named are dropped.
     """
     spark, version = versions.sparkSession, rules_version(rules)
     texts = versions.select(versions[path_col].alias("path"),
                             F.coalesce(versions[text_col], F.lit("")).alias("text"))
     blob = F.unhex(F.sha2("text", 256)).alias("blob")
+    paths = stored(texts.select("path", blob), "paths-of-blobs")
     new = texts.select(blob, "text").distinct()
     known = _ledger(spark, ledger, version)
     if known is not None:
-        new = new.join(known.select("blob"), "blob", "left_anti")
-    scan_blobs(new, rules).withColumn("rules", F.lit(version)).write.mode("append").parquet(ledger)
+        seen = known.select("blob")
+        if paths.select("blob").distinct().join(seen, "blob", "left_anti").isEmpty():
+            new = None
+        else:
+            new = new.join(seen, "blob", "left_anti")
+    if new is not None:
+        scan_blobs(new, rules).withColumn("rules", F.lit(version)).write.mode("append").parquet(ledger)
     found = _ledger(spark, ledger, version).filter(F.size("spans") > 0).select("blob", "spans")
-    return (texts.select("path", blob).join(found, "blob", "left")
+    return (spread_join(paths, found, "blob", "left")
             .select("path", F.lower(F.hex("blob")).alias("blob"),
                     F.coalesce("spans", F.array().cast(SPANS)).alias("spans")))
 

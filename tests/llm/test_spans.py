@@ -1,5 +1,9 @@
 """Personal data, secrets and URL verdicts. All addresses, numbers and keys are made up."""
 
+import os
+import random
+import re
+
 import pytest
 
 from basketry.llm.private_data import find_private_data, private_spans
@@ -59,6 +63,68 @@ def test_secrets_and_ledger(spark, tmp_path):
     assert scan_versions(docs.limit(0), ledger, "doc_id").count() == 0
 
 
+# The plain patterns of the kinds that are always reported, and what a match must fulfil.
+def luhn(digits):
+    return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def digits_of(match):
+    return re.sub(r"[^0-9]", "", match[0])
+
+
+PRIVATE = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m[0].split("."))),
+    "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(digits_of(m)) <= 19 and luhn(digits_of(m))),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(digits_of(m)) <= 15),
+}
+SECRET = {
+    "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+               lambda m: len(m[2]) >= 6),
+    "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
+    "hex": (r"[0-9a-f]+", lambda m: len(m[0]) >= 24),
+}
+
+
+def plain_spans(text, kinds):
+    return sorted((kind, *m.span()) for kind, (pattern, holds) in kinds.items()
+                  for m in re.finditer(pattern, text) if holds(m))
+
+
+def random_texts(pieces, count, seed):
+    rnd = random.Random(seed)
+    return ["".join(rnd.choices(pieces, k=rnd.randint(1, 40))) for _ in range(count)]
+
+
+def test_private_spans_equal_plain_patterns():
+    pieces = [*"0123456789.@+- ()aZ_%é\n", "4111 1111 1111 1111", "1.2.3.", "a.b@", "+1 555", "000", "255", "."]
+    for text in random_texts(pieces, 20_000, 3):
+        got = sorted((s["kind"], s["start"], s["end"]) for s in private_spans(text) if s["kind"] in PRIVATE)
+        assert got == plain_spans(text, PRIVATE), text
+
+
+def test_secrets_equal_plain_patterns(spark, tmp_path):
+    pieces = [*"af09 :=\"'_.-é\nAZ", "password", "Token", "api_key", "APIKEY", "AKIA", "A1B2C3D4E5", "0123456789abcdef"]
+    texts = random_texts(pieces, 3000, 4)
+    docs = spark.createDataFrame(list(enumerate(texts)), "path long, text string")
+    for row in scan_versions(docs, str(tmp_path / "ledger")).collect():
+        got = sorted(tuple(s) for s in row.spans if s.kind in SECRET)
+        assert got == plain_spans(texts[row.path], SECRET), texts[row.path]
+
+
+def test_addresses_with_very_many_zeros():
+    assert found("0" * 5000 + "1.2.3.4 " + "9" * 5000 + ".1.2.3") == [("ip", "0" * 5000 + "1.2.3.4")]
+
+
+def test_known_texts_are_not_scanned_again(spark, tmp_path):
+    ledger = str(tmp_path / "ledger")
+    docs = odd_documents(spark, [f"é key {KEY}"] * 3)
+    first = scan_versions(docs, ledger, "doc_id").collect()
+    files = sorted(os.listdir(ledger))
+    assert sorted(map(str, scan_versions(docs, ledger, "doc_id").collect())) == sorted(map(str, first))
+    assert sorted(os.listdir(ledger)) == files
+
+
 URLS = [(0, "http://A.Example.NET/en/x?q"), (1, "https://x.net/?a"), (2, "http://example.com/de/"),
         (3, "http://b.org/fr/1#x"), (4, None), (5, "no scheme"), (6, "http://x.net"), (7, "a://b://c"),
         (8, "http://notnet/"), (9, "http://x.net?y=/en/")]
