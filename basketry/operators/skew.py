@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A key with more than one in so many rows is split; there can't be more such keys than this.
 SHARES = 1000
 # Smaller keys are never worth it.
-LEAST_ROWS = 5000
+LEAST_ROWS = 1000
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
