@@ -67,7 +67,10 @@ def text_marks(texts: pa.Array) -> Marks:
     different = np.bincount(owner, minlength=len(texts))
 
     def share(kind: np.ndarray) -> np.ndarray:
-        return np.diff(np.concatenate([[0], np.cumsum(kind[data])])[ends]) / np.maximum(sizes, 1)
+        shares, real = np.zeros(len(texts)), np.flatnonzero(sizes)
+        if len(real):
+            shares[real] = np.add.reduceat(kind[data], ends[real], dtype=np.int64) / sizes[real]
+        return shares
 
     looks = np.stack([_levels("capitals", share(CAPITALS)), _levels("symbols", share(SYMBOLS)),
                       _levels("repeats", 1 - different / np.maximum(words.lengths(), 1)),

@@ -33,6 +33,8 @@ SURE = 3.0
 # One of so many labelled documents is kept for the last model.
 HELD_OUT = 4
 EPOCHS, BATCH = 10, 32
+# Texts whose marks are worked out at once; small enough for a core's own memory.
+PORTION_BYTES = 1 << 20
 # Learning rate per mark, and how much evidence a mark needs before it counts at all.
 RATE, THRESHOLD = 1.0, 8.0
 MOST_ODDS = 20.0
@@ -116,7 +118,7 @@ class QualityModel:
         def by_portion(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
             for arrays in columns:
                 batch = pa.RecordBatch.from_arrays(list(arrays), names=list(INPUTS))
-                yield pa.concat_arrays([scores(part) for part in portions(iter([batch]))])
+                yield pa.concat_arrays([scores(part) for part in portions(iter([batch]), most_bytes=PORTION_BYTES)])
 
         scored = F.arrow_udf(by_portion, "struct<text_quality:double,record_quality:double,quality:double>")
         return docs.withColumn(name, scored(*_inputs(docs)))
@@ -141,7 +143,7 @@ def label_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 
 
 def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in portions(batches):
+    for batch in portions(batches, most_bytes=PORTION_BYTES):
         yield pa.RecordBatch.from_arrays(
             [batch.column("label"), batch.column("held_out"),
              *[packed(view.codes.astype(np.int32), view.bounds) for view in _views(batch)]],
@@ -186,7 +188,7 @@ def _exchange(views: tuple[Classifier, Classifier]) -> Callable[[Iterator[pa.Rec
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         taught = tuple(map(_copied, views))
         documents = [np.zeros(len(c.gradient)) for c in views]
-        for batch in portions(batches):
+        for batch in portions(batches, most_bytes=PORTION_BYTES):
             marks, known = _views(batch), batch.column("label").to_numpy(zero_copy_only=False).astype(float)
             odds = [c.odds(m) for c, m in zip(views, marks, strict=True)]
             for i, (docs, other) in enumerate(zip(marks, reversed(odds), strict=True)):
