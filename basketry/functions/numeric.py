@@ -49,6 +49,12 @@ def ratio_half_even(num: Column, den: Column, scale: int = 0) -> Column:
     return F.when(d > 0, (q + bump).cast("double") / F.lit(float(10 ** scale)))
 
 
+def whole_half_up(num: Column, den: Column) -> Column:
+    """``num / den`` for whole numbers, rounded half away from zero to a whole number."""
+    x, d = num.cast("decimal(38,0)"), den.cast("decimal(38,0)")
+    return F.when(d > 0, F.signum(x).cast("decimal(1,0)") * _floor_div(F.abs(x) * 2 + d, d * 2))
+
+
 def mean_half_up(total: Column, count: Column, scale: int = 0) -> Column:
     """Mean from an exact sum and a count, half away from zero; NULL when count is 0."""
     return ratio_half_up(total, count, scale)

@@ -3,8 +3,8 @@
 Each statement says what its report returns in plain SQL - many-to-many joins and all - so comparing it with the distributed operators checks their rewrites.
 """
 
-from basketry.operators import (campaigns, clickstream, cohort, funnel, profit, quality, reviews,
-                                sales)
+from basketry.operators import (campaigns, clickstream, cohort, funnel, journeys, loyalty, profit, quality,
+                                revenue, reviews, sales)
 
 REFERENCE_SQL = {
     "event_type_counts": funnel.EVENT_TYPE_COUNTS_SQL,
@@ -37,6 +37,9 @@ REFERENCE_SQL = {
     "bought_together": campaigns.BOUGHT_TOGETHER_SQL,
     "return_review_words": campaigns.RETURN_REVIEW_WORDS_SQL,
     "monthly_category_profit": profit.MONTHLY_CATEGORY_PROFIT_SQL,
+    "revenue_change_drivers": revenue.REVENUE_CHANGE_DRIVERS_SQL,
+    "category_repeat_purchases": loyalty.CATEGORY_REPEAT_PURCHASES_SQL,
+    "customer_journey_paths": journeys.CUSTOMER_JOURNEY_PATHS_SQL,
     "stream_abandoned_carts": campaigns.ABANDONED_CARTS_SQL,
     "stream_ingest_events": "SELECT * FROM web_events",
     "stream_event_type_counts": funnel.EVENT_TYPE_COUNTS_SQL,

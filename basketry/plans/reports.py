@@ -16,8 +16,11 @@ from basketry.operators import customers as CU
 from basketry.operators import models as M
 from basketry.operators import cohort as C
 from basketry.operators import funnel as FN
+from basketry.operators import journeys as J
+from basketry.operators import loyalty as L
 from basketry.operators import profit as PR
 from basketry.operators import quality as Q
+from basketry.operators import revenue as RV
 from basketry.operators import reviews as V
 from basketry.operators import rfm as R
 from basketry.operators import sales as P
@@ -152,6 +155,16 @@ def monthly_category_profit(spark, root):
                                       _t(spark, root, "products"), costs)
 
 
+def revenue_change_drivers(spark, root):
+    return RV.revenue_change_drivers(_t(spark, root, "orders"), _t(spark, root, "order_items"),
+                                     _t(spark, root, "products"))
+
+
+def category_repeat_purchases(spark, root):
+    return L.category_repeat_purchases(_t(spark, root, "orders"), _t(spark, root, "order_items"),
+                                       _t(spark, root, "products"))
+
+
 def bought_together(spark, root):
     return CA.bought_together(_t(spark, root, "order_items"))
 
@@ -290,6 +303,10 @@ def product_conversion_rates(spark, root):
     return K.product_conversion_rates(_t(spark, root, "events"))
 
 
+def customer_journey_paths(spark, root):
+    return J.customer_journey_paths(_t(spark, root, "events"))
+
+
 def approx_daily_active_users(spark, root):
     return A.approx_daily_active_users(_t(spark, root, "events"))
 

@@ -12,11 +12,25 @@ TABLES = ("web_users", "web_products", "web_orders", "web_order_items", "web_rev
           "web_events", "web_product_costs", "documents")
 
 
-def duck_rows(root: str, sql: str):
+# Names of column types in Spark, where they aren't DuckDB's in lower case.
+SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", "hugeint": "bigint"}
+
+
+def duck_connection(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    cur = con.execute(sql)
+    return con
+
+
+def duck_types(root: str, sql: str) -> list[str]:
+    """The types of a statement's columns, by their names in Spark."""
+    names = [str(t).lower() for t in duck_connection(root).sql(sql).types]
+    return [SPARK_TYPES.get(name, name) for name in names]
+
+
+def duck_rows(root: str, sql: str):
+    cur = duck_connection(root).execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 

@@ -4,7 +4,7 @@ import pytest
 
 from basketry.plans import reports, streams
 from basketry.plans.reference_sql import REFERENCE_SQL
-from tests.compare import assert_same_rows, duck_rows
+from tests.compare import assert_same_rows, duck_rows, duck_types
 
 ORDERED = {"cohort_retention", "funnel_stages", "funnel_conversion", "rfm_segment_summary",
            "top_products", "top_products_natural", "data_quality_report"}
@@ -16,4 +16,6 @@ def test_report_matches_reference_sql(spark, data_root, name, folder):
     root = f"{data_root}/{folder}"
     cols, rows = duck_rows(root, REFERENCE_SQL[name])
     module = streams if name.startswith("stream_") else reports
-    assert_same_rows(getattr(module, name)(spark, root), cols, rows, ordered=name in ORDERED)
+    report = getattr(module, name)(spark, root)
+    assert [t for _, t in report.dtypes] == duck_types(root, REFERENCE_SQL[name])
+    assert_same_rows(report, cols, rows, ordered=name in ORDERED)
