@@ -20,6 +20,7 @@ from basketry.operators import journeys as J
 from basketry.operators import loyalty as L
 from basketry.operators import profit as PR
 from basketry.operators import quality as Q
+from basketry.operators import recommendations as RC
 from basketry.operators import revenue as RV
 from basketry.operators import reviews as V
 from basketry.operators import rfm as R
@@ -328,6 +329,11 @@ def customer_360(spark, root):
                            R.customer_segments(orders), C.cohort_assignment(orders))
 
 
+def product_recommendations(spark, root):
+    return RC.recommend_products(_t(spark, root, "orders"), _t(spark, root, "order_items"),
+                                 _t(spark, root, "events"), _t(spark, root, "products"))
+
+
 def win_back_campaign(spark, root):
     orders = _t(spark, root, "orders")
     return CA.win_back_campaign(R.customer_segments(orders), _t(spark, root, "users"), orders,
