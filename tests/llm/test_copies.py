@@ -3,11 +3,13 @@
 import hashlib
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from basketry.llm.exact_dedup import drop_exact_copies, exact_copies
-from basketry.llm.near_duplicates import Scheme, drop_near_duplicates, near_duplicates
+from basketry.llm.components import connected_components
+from basketry.llm.near_duplicates import Scheme, candidate_links, drop_near_duplicates, near_duplicates
 from tests.llm.texts import odd_documents, prose, words
 
 
@@ -93,6 +95,16 @@ def test_documents_outside_the_largest_part_meet_all_blocks(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()} == want
 
 
+def test_partners_between_strangers_in_a_bucket_are_linked(spark):
+    # Made-up signatures: all six share a key, but only 2 and 3 are alike.
+    signature = np.random.default_rng(1).integers(0, 1 << 16, (6, 48)).astype(np.uint16)
+    signature[3, 5:] = signature[2, 5:]
+    sets = spark.createDataFrame([(i, bytearray(row.tobytes()), [7]) for i, row in enumerate(signature)],
+                                 "doc_id long, signature binary, keys array<long>")
+    groups = connected_components(candidate_links(sets, Scheme(3, 85))).collect()
+    assert {(r.node, r.component) for r in groups} == {(2, 2), (3, 2)}
+
+
 def test_some_chunk_has_at_most_one_difference():
     for scheme in (Scheme(3, 85), Scheme(5, 80)):
         assert len(scheme.chunks) * 2 > scheme.distance
