@@ -59,12 +59,12 @@ def leak_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of the remaining documents its place in a training sequence.
+    """Fill training sequences with the token ids of the remaining documents.
 
     A null text is an empty one and takes one token; repeated rows are each packed.
     """
     short_batches(spark)
-    return pack_documents(docs)
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [
@@ -79,7 +79,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents below ``sf_dir``; each starts from a stored table.
 
-    Returns the places of all pieces of the documents that are left; no documents give no rows.
+    Returns the packed sequences, one row per piece of a document with its ids and its place; no
+    documents give no rows.
     """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:

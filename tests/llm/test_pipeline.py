@@ -1,8 +1,10 @@
 """The whole pipeline over made-up documents, and each stage on odd rows."""
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from basketry.llm.packing import encode_pieces
 from tests.llm.texts import odd_documents, prose
 
 
@@ -40,6 +42,18 @@ def test_run(spark, folder):
     assert max(p.offset + p.length for p in pieces) <= 2048
 
 
+def test_packing_fills_the_sequences(spark, folder):
+    docs = odd_documents(spark, [prose(80, i) for i in range(40)])
+    packed = corpus_pipeline.packing_stage(spark, docs, folder).collect()
+    want = sorted((r.doc_id, r.piece, bytes(r.ids)) for r in encode_pieces(docs).collect())
+    assert sorted((r.doc_id, r.piece, bytes(r.ids)) for r in packed) == want
+    before = None
+    for r in packed:  # pieces of a sequence follow each other without gaps
+        assert len(np.frombuffer(r.ids, "<u4")) == r.length
+        assert r.offset == (before.offset + before.length if before and before.sequence_id == r.sequence_id else 0)
+        before = r
+
+
 @pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES)
 def test_stages_on_odd_rows(spark, folder, name, stage):
     docs = odd_documents(spark, [prose(50, 1), prose(50, 1), prose(60, 2)])
