@@ -115,3 +115,14 @@ def test_empty_tables(spark):
     none = odd_documents(spark).limit(0)
     for find in (exact_copies, near_duplicates, drop_exact_copies, drop_near_duplicates):
         assert find(none).count() == 0
+
+
+def test_long_texts_are_measured_in_small_batches(spark, monkeypatch):
+    def checked(batches, **_):
+        for batch in batches:
+            assert batch.nbytes < 5 << 20
+            yield batch
+
+    monkeypatch.setattr("basketry.llm.near_duplicates.portions", checked)
+    docs = spark.range(0, 2000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 1200).alias("text"))
+    assert near_duplicates(docs).filter("component_id = 0").count() == 2000
