@@ -61,6 +61,21 @@ def test_repeated_rows_and_empty_tables(spark):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+def test_pieces_are_placed_without_their_ids(spark, monkeypatch):
+    seen = []
+
+    def noted(pieces, *rest):
+        seen.extend(pieces.columns)
+        return place_pieces(pieces, *rest)
+
+    monkeypatch.setattr("basketry.llm.packing.place_pieces", noted)
+    docs = odd_documents(spark, [prose(50, 1)])
+    packed = pack_documents(docs.union(docs), with_ids=True)
+    assert "length" in seen and "ids" not in seen
+    want = sorted((r.doc_id, bytes(r.ids)) for r in encode_pieces(docs.union(docs)).collect())
+    assert sorted((r.doc_id, bytes(r.ids)) for r in packed.collect()) == want
+
+
 def test_plans_are_nearly_full():
     lengths = np.random.default_rng(3).integers(1, 2049, 20_000)
     plan = plan_sequences(dict(zip(*[a.tolist() for a in np.unique(lengths, return_counts=True)], strict=True)))
