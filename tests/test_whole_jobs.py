@@ -14,7 +14,7 @@ def source(odd, tmp_path_factory):
     folder = tmp_path_factory.mktemp("shop")
     for name in os.listdir(odd):
         if name.startswith("web_"):
-            shutil.copy(os.path.join(odd, name), folder)
+            shutil.copyfile(os.path.join(odd, name), folder / name)  # without a read-only mode
     return str(folder)
 
 
