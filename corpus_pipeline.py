@@ -14,7 +14,7 @@ from basketry.llm.storage import read_table, stored
 
 # Rows handed to Python at once. Whole texts are long rows, and Spark's usual 10,000 of them fill
 # large buffers in the JVM and in Python.
-TEXTS_AT_ONCE = 2000
+TEXTS_AT_ONCE = 1000
 
 
 def short_batches(spark: SparkSession) -> None:

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from basketry.llm.exact_dedup import drop_exact_copies, exact_copies
 from basketry.llm.components import connected_components
-from basketry.llm.near_duplicates import Scheme, candidate_links, drop_near_duplicates, near_duplicates
+from basketry.llm.near_duplicates import (
+    Scheme,
+    alike_links,
+    candidate_links,
+    drop_near_duplicates,
+    near_duplicates,
+)
 from tests.llm.texts import odd_documents, prose, words
 
 
@@ -105,6 +111,19 @@ def test_partners_between_strangers_in_a_bucket_are_linked(spark):
     assert {(r.node, r.component) for r in groups} == {(2, 2), (3, 2)}
 
 
+def test_signatures_are_compared_in_one_python_step(spark, monkeypatch, capsys):
+    def explained(links, signed, scheme):
+        alike = alike_links(links, signed, scheme)
+        alike.explain()
+        return alike
+
+    monkeypatch.setattr("basketry.llm.near_duplicates.alike_links", explained)
+    docs = spark.createDataFrame([(i, prose(50, i % 3)) for i in range(9)], "doc_id long, text string")
+    assert near_duplicates(docs).filter("kept").count() == 3
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") + plan.count("EvalPython") == 1
+
+
 def test_some_chunk_has_at_most_one_difference():
     for scheme in (Scheme(3, 85), Scheme(5, 80)):
         assert len(scheme.chunks) * 2 > scheme.distance
