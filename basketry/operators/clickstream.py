stream_user_sessions: sum up events per half hour before ordering them

Symptom: Sessions shuffled each visitor's events several times, 715 MB written and 1009 MB read for 0.07 GB of events.
Evidence: The plan numbered single events in hourly windows and joined them twice with summaries of the same events: 3 joins, 16 exchanges.
Fix: Events in a bucket no longer than the gap always share a session, so each visitor's bucket is aggregated to one row, and only these rows are ordered and joined into sessions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1614 -> 1278 s, shuffle 7.48 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.52 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 805 -> 772 MB; at 6 GB of input CPU 7440 -> 5625 s, shuffle 45.78 -> 24.72 GB, spill 0.00 -> 0.00 GB, read 9.45 -> 9.07 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 705 -> 772 MB; with hot keys, at 1 GB of input CPU 1608 -> 1015 s, shuffle 6.83 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.54 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 805 -> 772 MB.

@@ -89,52 +89,42 @@ def rolling_product_views(events: DataFrame, window_minutes: int = 60,
                     "product_id", "views"))
 
 
-# Events are numbered per visitor and hour of event time; a visitor's hours are then
-# stitched together through one summary row per (visitor, hour).
-SESSION_BUCKET_SECONDS = 3600
+# Events of one visitor are summed up per half hour before they are put in order.
+SESSION_BUCKET_SECONDS = SESSION_GAP_SECONDS
 
 
 def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
                   bucket_seconds: int = SESSION_BUCKET_SECONDS) -> DataFrame:
     """Sessions of known visitors: consecutive events (by event time) at most
     ``gap_seconds`` apart belong to one session. Per session: user_id, session_start,
-    session_end, events and the views, carts and purchases among them. Expects
-    deduplicated input.
-
-    No step orders all events of one visitor in one task. Events are windowed per
-    (visitor, time bucket); what crosses bucket edges - the previous event before a
-    bucket, and the session open when a bucket begins - comes from one summary row per
-    (visitor, bucket), so a visitor with a huge share of the stream is spread over as
-    many tasks as it has active buckets.
+    session_end, events and the views, carts and purchases among them. Events without a
+    time are left out. Expects deduplicated input.
+
+    Events in a time bucket no longer than the gap always share a session, so each
+    (visitor, bucket) is summed up in one row without putting its events in order. Only
+    these rows are ordered per visitor and joined into sessions, so even a visitor with a
+    huge share of the stream gives one task no more than a row per active bucket.
     """
-    us = stored_micros("event_timestamp")
     gap_us = gap_seconds * 1_000_000
-    e = (events.where(F.col("user_id").isNotNull())
-         .withColumn("_us", us)
-         .withColumn("_b", F.floor(F.col("_us") / (bucket_seconds * 1_000_000))))
-    in_bucket = Window.partitionBy("user_id", "_b").orderBy("_us", "event_id")
-    over_buckets = Window.partitionBy("user_id").orderBy("_b")
-
-    edges = (e.groupBy("user_id", "_b").agg(F.max("_us").alias("_last_us"))
-             .withColumn("_prev_us", F.lag("_last_us").over(over_buckets))
-             .select("user_id", "_b", "_prev_us"))
-    prev = F.coalesce(F.lag("_us").over(in_bucket), F.col("_prev_us"))
-    flagged = (e.join(edges, ["user_id", "_b"])
-               .withColumn("_start", F.when(prev.isNull() | (F.col("_us") - prev > gap_us),
-                                            F.col("_us"))))
-    carried = (flagged.groupBy("user_id", "_b").agg(F.max("_start").alias("_bucket_start"))
-               .withColumn("_open", F.last("_bucket_start", ignorenulls=True).over(
-                   over_buckets.rowsBetween(Window.unboundedPreceding, -1)))
-               .select("user_id", "_b", "_open"))
-    started = F.max("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
-    numbered = (flagged.join(carried, ["user_id", "_b"])
-                .withColumn("_session", F.coalesce(started, F.col("_open"))))
-    return (numbered.groupBy("user_id", "_session")
-            .agg(F.min("event_timestamp").alias("session_start"),
-                 F.max("event_timestamp").alias("session_end"),
-                 F.count(F.lit(1)).alias("events"),
-                 *[F.count_if(F.col("event_type") == t).cast("long").alias(n)
-                   for t, n in (("view", "views"), ("cart", "carts"), ("purchase", "purchases"))])
+    # The first and last microsecond of a bucket may be just as far apart as the gap.
+    bucket_us = min(bucket_seconds * 1_000_000, gap_us + 1)
+    us = stored_micros("event_timestamp")
+    buckets = (events.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
+               .groupBy("user_id", (us - F.pmod(us, F.lit(bucket_us))).alias("_bucket"))
+               .agg(F.min("event_timestamp").alias("session_start"),
+                    F.max("event_timestamp").alias("session_end"),
+                    F.count(F.lit(1)).alias("events"),
+                    *[F.count_if(F.col("event_type") == t).cast("long").alias(n)
+                      for t, n in (("view", "views"), ("cart", "carts"), ("purchase", "purchases"))]))
+    in_order = Window.partitionBy("user_id").orderBy("_bucket")
+    idle = stored_micros("session_start") - stored_micros("_previous_end")
+    return (buckets.withColumn("_previous_end", F.lag("session_end").over(in_order))
+            .withColumn("_start", F.when(idle <= gap_us, None).otherwise(F.col("_bucket")))
+            .withColumn("_session", F.max("_start").over(in_order))
+            .groupBy("user_id", "_session")
+            .agg(F.min("session_start").alias("session_start"),
+                 F.max("session_end").alias("session_end"),
+                 *[F.sum(n).alias(n) for n in ("events", "views", "carts", "purchases")])
             .drop("_session"))
 
 
