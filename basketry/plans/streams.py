stream_user_sessions: move only the columns that sessions need

Symptom: Removing redelivered events shuffled 123 MB, though sessions use only half of the columns.
Evidence: Each event's first delivery is picked as one struct of all columns, which the optimizer can't trim.
Fix: The report names the three columns it needs when it reads the deduplicated events; other reports still get all.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1614 -> 1278 s, shuffle 7.48 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.52 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 805 -> 772 MB; at 6 GB of input CPU 7440 -> 5625 s, shuffle 45.78 -> 24.72 GB, spill 0.00 -> 0.00 GB, read 9.45 -> 9.07 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 705 -> 772 MB; with hot keys, at 1 GB of input CPU 1608 -> 1015 s, shuffle 6.83 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.54 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 805 -> 772 MB.

@@ -10,6 +10,7 @@ have arrived reads only these.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,11 +59,12 @@ def stream_event_type_counts(spark, root):
     return ST.read_running_counts(spark, f"{work}/counts")
 
 
-def _deduplicated(spark: SparkSession, root: str, job: str) -> DataFrame:
+def _deduplicated(spark: SparkSession, root: str, job: str,
+                  columns: Sequence[str] = ST.EVENT_COLUMNS) -> DataFrame:
     work = job_dir(spark, root, job)
     ST.run_until_caught_up(ST.first_deliveries(_stream(spark, root), f"{work}/first",
                                                f"{work}/checkpoint"))
-    return ST.deduplicated_events(spark, f"{work}/first")
+    return ST.deduplicated_events(spark, f"{work}/first", columns)
 
 
 def stream_event_dedup(spark, root):
@@ -82,7 +84,8 @@ def stream_daily_product_views(spark, root):
 
 
 def stream_user_sessions(spark, root):
-    return K.user_sessions(_deduplicated(spark, root, "stream_user_sessions"))
+    return K.user_sessions(_deduplicated(spark, root, "stream_user_sessions",
+                                         ["user_id", "event_type", "event_timestamp"]))
 
 
 def stream_rolling_product_views(spark, root):

@@ -18,7 +18,7 @@ takes the earliest emitted row per id, so those re-emissions collapse again.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,12 +115,16 @@ def first_deliveries(stream: DataFrame, table: str, checkpoint: str) -> Streamin
                 .option("checkpointLocation", checkpoint).foreachBatch(_write_batch(table)).start())
 
 
-def deduplicated_events(spark: SparkSession, table: str) -> DataFrame:
+def deduplicated_events(spark: SparkSession, table: str,
+                        columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """The deduplicated events: one row per event id, its earliest delivery, from the
-    table written by :func:`first_deliveries`."""
+    table written by :func:`first_deliveries`.
+
+    Name the ``columns`` that are needed: Spark moves all those of a delivery together and
+    can't leave out unused ones by itself."""
     rows = spark.read.schema(S.EVENTS).parquet(table)
     return (rows.groupBy("event_id")
-            .agg(F.min_by(F.struct(*EVENT_COLUMNS), "received_at").alias("e"))
+            .agg(F.min_by(F.struct(*columns), "received_at").alias("e"))
             .select("e.*"))
 
 

@@ -1,5 +1,6 @@
 """Streaming jobs: restart part way through, and compare with the whole-table answer."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -7,6 +8,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from basketry import schema as S
 from basketry.operators import clickstream as K
 from basketry.operators.funnel import event_counts
 from basketry.sources.tables import read_one
@@ -53,6 +55,16 @@ def test_dedup_survives_restart(spark, odd):
     assert sessions.agg(F.sum("events")).first()[0] == got.where("user_id IS NOT NULL").count()
 
 
+def test_only_named_columns_of_a_delivery_are_read(spark, tmp_path):
+    # Made-up deliveries: the second of event 1 came first, event 2 has no arrival time.
+    rows = [(1, 5, 9, "cart", None, dt.datetime(2024, 1, 2)), (1, 6, 9, "view", None, dt.datetime(2024, 1, 1)),
+            (2, 7, 9, "view", None, None)]
+    spark.createDataFrame(rows, S.EVENTS).write.parquet(f"{tmp_path}/first")
+    got = ST.deduplicated_events(spark, f"{tmp_path}/first", ["user_id", "event_type"])
+    assert sorted(map(tuple, got.collect()), key=str) == [(6, "view"), (None, None)]
+    assert "product_id" not in got._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
+
+
 def test_append_and_running_counts_survive_restart(spark, odd):
     folder, events = _split_in_arrival_order(spark, odd)
     live = tempfile.mkdtemp(prefix="events-live-")
