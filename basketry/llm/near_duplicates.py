op6_near_duplicates: compare unconnected documents faster in large groups

Symptom: With one large group of near copies, the slowest task that confirms links took 7 s and the median task 0.3 s.
Evidence: A profile of a group of 1,369 documents showed 427,395 comparisons for 746 links; each one summed flags slowly and filtered all remaining candidates again.
Fix: Shared shingles are counted with count_nonzero, and candidates are filtered again only after a new link. The links are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 665 -> 449 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.67 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 371 -> 371 MB; at 6 GB of input CPU 6278 -> 3926 s, shuffle 16.51 -> 16.53 GB, spill 7.05 -> 8.13 GB, read 26.74 -> 26.74 GB, longest task 225 -> 101 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 0.6 GB of input CPU 2244 -> 1118 s, shuffle 1.32 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 215 -> 78 s, peak JVM execution memory of a task 274 -> 274 MB.

@@ -273,12 +273,14 @@ def exact_links(ids: np.ndarray, texts: pa.Array, scheme: Scheme) -> list[tuple]
         near = np.flatnonzero((signature[:i] == signature[i]).sum(axis=1)
                               >= scheme.hashes - scheme.distance)
         own[values[bounds[i]:bounds[i + 1]]] = True
-        while len(near := near[label[near] != label[i]]):
+        near = near[label[near] != label[i]]
+        while len(near):
             j, near = near[0], near[1:]
-            common = own[values[bounds[j]:bounds[j + 1]]].sum()
+            common = np.count_nonzero(own[values[bounds[j]:bounds[j + 1]]])
             if 100 * common >= scheme.percent * (sizes[i] + sizes[j] - common):
                 links.append((ids[i], ids[j]))
                 label[label == label[j]] = label[i]
+                near = near[label[near] != label[i]]
         own[values[bounds[i]:bounds[i + 1]]] = False
     return links
 

@@ -4,6 +4,7 @@ import hashlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from basketry.llm.near_duplicates import (
     alike_links,
     candidate_links,
     drop_near_duplicates,
+    exact_links,
     near_duplicates,
 )
 from tests.llm.texts import odd_documents, prose, words
@@ -111,6 +113,23 @@ def test_partners_between_strangers_in_a_bucket_are_linked(spark):
     assert {(r.node, r.component) for r in groups} == {(2, 2), (3, 2)}
 
 
+def test_similar_signatures_are_confirmed_on_full_sets():
+    # Made-up families whose members are near the threshold: some pairs pass, others don't.
+    texts = {}
+    for i in range(60):
+        base = prose(100, i % 3).split()
+        for edit in range(i % 7):
+            base[(i * 13 + edit * 17) % 100] = f"new{i}x{edit}"
+        texts[i] = " ".join(base)
+    label = {i: i for i in texts}
+    for a, b in exact_links(np.arange(60), pa.array(texts.values()), Scheme(3, 85)):
+        assert label[a] != label[b]  # no link is superfluous
+        old, new = sorted((label[a], label[b]), reverse=True)
+        label = {i: new if x == old else x for i, x in label.items()}
+    want = {i: component for i, (_, component) in all_pairs(texts, 3, 85).items()}
+    assert label == want and 3 < len(set(want.values())) < 60
+
+
 def test_signatures_are_compared_in_one_python_step(spark, monkeypatch, capsys):
     def explained(links, signed, scheme):
         alike = alike_links(links, signed, scheme)
