op6_near_duplicates: search large buckets in groups of even size

Symptom: With one large group of near copies, one task searched 24,457 documents of common buckets while the median task of its stage read 188 rows.
Evidence: Up to 50,000 rows were put into one group, and the number of groups ignored that documents of a large bucket are repeated for every part they meet.
Fix: The number of groups follows the rows that really meet, with about 4,096 in each, the size of one part of a bucket.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 665 -> 449 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.67 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 371 -> 371 MB; at 6 GB of input CPU 6278 -> 3926 s, shuffle 16.51 -> 16.53 GB, spill 7.05 -> 8.13 GB, read 26.74 -> 26.74 GB, longest task 225 -> 101 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 0.6 GB of input CPU 2244 -> 1118 s, shuffle 1.32 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 215 -> 78 s, peak JVM execution memory of a task 274 -> 274 MB.

@@ -30,9 +30,8 @@ MISSED = 1e-4
 GROUP_DOCUMENTS = 2048
 # About so many documents of a group meet all of its blocks.
 SHARED_DOCUMENTS = 32
-# Buckets are searched in parts of so many documents, and about so many rows at a time.
+# Buckets are searched in parts of so many documents, and about as many rows at a time.
 BUCKET_DOCUMENTS = 4096
-ROWS_AT_ONCE = 50_000
 # Shingles take some twenty times the room of their text while they are hashed.
 BATCH_BYTES = 2 << 20
 
@@ -177,13 +176,15 @@ def links_within_buckets(rows: DataFrame, signed: DataFrame, scheme: Scheme) ->
     kind = rows.schema["doc_id"].dataType.simpleString()
     rows = stored(rows, "open-buckets")
     parts = (rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-             .select("key", F.ceil(F.col("n") / BUCKET_DOCUMENTS).cast("int").alias("parts")))
+             .select("key", "n", F.ceil(F.col("n") / BUCKET_DOCUMENTS).cast("int").alias("parts")))
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     meetings = rows.join(parts, "key").withColumn("own", own).select(
         "key", "doc_id", F.explode(F.transform(
             F.sequence(F.lit(0), F.col("parts") - 1),
             lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))).alias("cell"))
-    tasks = rows.count() // ROWS_AT_ONCE + 1
+    # Each document of a bucket is there once for every part it meets.
+    meeting = parts.agg(F.sum(F.col("n") * F.col("parts"))).first()[0] or 0
+    tasks = meeting // BUCKET_DOCUMENTS + 1
 
     def link(group: pa.Table) -> pa.Table:
         group = group.sort_by([(name, "ascending") for name in ("key", "i", "j", "doc_id")]).combine_chunks()

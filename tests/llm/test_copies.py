@@ -1,6 +1,7 @@
 """Exact copies and near-duplicates against plain comparisons of all pairs."""
 
 import hashlib
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -16,6 +17,7 @@ from basketry.llm.near_duplicates import (
     candidate_links,
     drop_near_duplicates,
     exact_links,
+    links_within_buckets,
     near_duplicates,
 )
 from tests.llm.texts import odd_documents, prose, words
@@ -130,6 +132,17 @@ def test_similar_signatures_are_confirmed_on_full_sets():
     assert label == want and 3 < len(set(want.values())) < 60
 
 
+def test_large_buckets_are_searched_in_many_groups(spark, monkeypatch):
+    monkeypatch.setattr("basketry.llm.near_duplicates.BUCKET_DOCUMENTS", 10)
+    rows = spark.range(100).select(F.lit(7).cast("long").alias("key"), F.col("id").alias("doc_id"))
+    signed = rows.select("doc_id", F.lit(bytearray(96)).alias("signature"))
+    links = links_within_buckets(rows, signed, Scheme(3, 85))
+    plan = links._jdf.queryExecution().optimizedPlan().toString()
+    # Ten parts meet each other, so all documents are there ten times.
+    assert int(re.search(r"pmod\(xxhash64\([^)]*\), (\d+)", plan)[1]) == 101
+    assert {r.component for r in connected_components(links).collect()} == {0}
+
+
 def test_signatures_are_compared_in_one_python_step(spark, monkeypatch, capsys):
     def explained(links, signed, scheme):
         alike = alike_links(links, signed, scheme)
